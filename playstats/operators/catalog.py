@@ -24,10 +24,12 @@ ATTRIBUTES = ("title", "artist", "genre", "mood")
 def distinct_catalog(tracks: DataFrame, columns: tuple[str, ...] = ATTRIBUTES) -> DataFrame:
     """One row per ``song_id`` with the requested attribute columns.
 
-    Only the requested columns are read. Since repeated records are identical,
-    keeping any one of them equals taking the distinct rows.
+    Only the requested columns are read. Records sharing a ``song_id`` are
+    identical, so the distinct rows hold each id once. ``distinct`` plans as a
+    hash aggregation keyed on the columns (partial before the shuffle), which
+    is cheaper than keeping the first record per id.
     """
-    return tracks.select("song_id", *columns).dropDuplicates(["song_id"])
+    return tracks.select("song_id", *columns).distinct()
 
 
 def enrich(plays: DataFrame, tracks: DataFrame, columns: tuple[str, ...] = ATTRIBUTES) -> DataFrame:
@@ -63,5 +65,5 @@ def attach_song_details(
 
 
 def catalog_songs(tracks: DataFrame) -> DataFrame:
-    """The catalog as one row per song, in the catalog's column order."""
-    return tracks.dropDuplicates(["song_id"]).select(*TRACK_COLUMNS)
+    """The catalog as one row per song (its distinct records), in the catalog's column order."""
+    return tracks.select(*TRACK_COLUMNS).distinct()

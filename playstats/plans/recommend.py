@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playstats.operators.catalog import catalog_songs, enrich
+from playstats.operators.materialize import materialize
 from playstats.operators.ordinal import with_ordinal
 from playstats.operators.ranking import top_n
 from playstats.operators.tiers import first_nonempty
@@ -47,7 +48,9 @@ def mood_listeners(
     those with a ``mood`` play (ties by id); if nobody played the mood: the
     ``fallback_n`` lowest listener ids. The tier is decided once, globally.
     """
-    shares = mood_shares_for(plays, tracks, mood)
+    # One row per listener, used by the main tier and both fallbacks and their
+    # emptiness tests; materialized so the log is aggregated only once.
+    shares = materialize(mood_shares_for(plays, tracks, mood))
     above = shares.where(F.col("share") > F.lit(float(min_share))).select("user_id")
     highest = top_n(
         shares.where(F.col("mood_plays") > 0), [F.col("share").desc(), F.col("user_id").asc()], fallback_n
@@ -108,14 +111,17 @@ def recommend_songs(
     up: the ``k`` lowest-id unheard pool songs; else the ``k`` lowest-id unheard
     catalog songs; else the ``k`` lowest-id catalog songs. Ids order as text.
     """
-    cohort = mood_listeners(plays, tracks, from_mood, min_share, cohort_fallback_n)
+    # The cohort, its history and the two numberings are each used several
+    # times below; they are materialized once so that later steps read them
+    # instead of re-running the tier decision and the numbering.
+    cohort = materialize(mood_listeners(plays, tracks, from_mood, min_share, cohort_fallback_n))
     catalog = catalog_songs(tracks)
-    heard = listening_history(plays, cohort)
+    heard = materialize(listening_history(plays, cohort))
 
-    pool_numbered = with_ordinal(
-        recommendation_pool(tracks, to_mood, pool_fallback_n).select("song_id"), ["song_id"], name="pos"
+    pool_numbered = materialize(
+        with_ordinal(recommendation_pool(tracks, to_mood, pool_fallback_n).select("song_id"), ["song_id"], name="pos")
     )
-    catalog_numbered = with_ordinal(catalog.select("song_id"), ["song_id"], name="pos")
+    catalog_numbered = materialize(with_ordinal(catalog.select("song_id"), ["song_id"], name="pos"))
 
     from_pool = first_unheard(cohort, heard, pool_numbered, k)
     rest = cohort.join(from_pool.select("user_id"), on="user_id", how="left_anti")
