@@ -69,10 +69,27 @@ def ratio(numerator: Column, denominator: Column) -> Column:
 
 
 def week_start(ts: Column) -> Column:
-    """Monday 00:00:00 of the calendar week holding a wall-clock timestamp."""
-    return F.date_trunc("week", ts).cast("timestamp_ntz")
+    """Monday 00:00:00 of the calendar week holding a wall-clock timestamp.
+
+    Built from the calendar date, so no session time zone is involved.
+    """
+    day = F.to_date(ts)
+    monday = F.date_sub(day, (F.dayofweek(day) + 5) % 7)
+    return monday.cast("timestamp_ntz")
 
 
 def hour_start(ts: Column) -> Column:
     """First second of the clock hour holding a wall-clock timestamp."""
-    return F.date_trunc("hour", ts).cast("timestamp_ntz")
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
+def event_time(ts: Column) -> Column:
+    """A wall-clock TIMESTAMP_NTZ as a TIMESTAMP for watermarks and event-time windows.
+
+    The wall clock is read as UTC, so the result is the same in every session
+    time zone and windows computed on it align with wall-clock hours and days.
+    """
+    seconds = F.extract(F.lit("SECOND"), ts)
+    return F.make_timestamp(
+        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), seconds, F.lit("UTC")
+    )

@@ -51,13 +51,13 @@ def split_fields(text: Column) -> Column:
 def field_by_name(fields: Column, header: Column, name: str) -> Column:
     """The field whose header name is ``name``; NULL if the header lacks it or it is empty."""
     idx = F.array_position(header, F.lit(name))
-    value = F.when(idx > 0, F.element_at(fields, idx.cast("int")))
+    value = F.when(idx > 0, F.try_element_at(fields, idx.cast("int")))
     return F.when(value != "", value)
 
 
 def strict_timestamp(text: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` naming a real wall-clock time, as TIMESTAMP_NTZ; else NULL."""
-    part = [F.regexp_extract(text, _TIMESTAMP, i).cast("int") for i in range(1, 7)]
+    part = [F.regexp_extract(text, _TIMESTAMP, i).try_cast("int") for i in range(1, 7)]
     valid = text.rlike(_TIMESTAMP) & (part[5] < 60)
     return F.when(valid, F.try_make_timestamp_ntz(*part))
 
