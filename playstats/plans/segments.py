@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from playstats.functions.columns import NIGHT_END_HOUR, NIGHT_START_HOUR, is_night, ratio
 from playstats.operators.catalog import enrich
+from playstats.operators.materialize import materialize
 from playstats.operators.ordinal import lower_quantile
 from playstats.operators.ranking import keep_top_ties
 from playstats.operators.tiers import when_count_below
@@ -116,7 +117,10 @@ def loyal_users(
     The threshold is a one-row scalar subquery and the fallback test a count
     subquery, so the whole decision stays in one plan.
     """
-    scores = loyalty_scores(plays, tracks)
+    # The score rows (at most a few per listener) feed the median, the cut,
+    # the fallback test and the fallback; materialized once, the log is
+    # aggregated a single time.
+    scores = materialize(loyalty_scores(plays, tracks))
     threshold = loyalty_threshold(scores, floor, factor).select("threshold").scalar()
     passing = scores.where(F.col("loyalty_score") >= threshold)
     top = scores.orderBy(*_score_order()).limit(fallback_n)
