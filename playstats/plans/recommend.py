@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playstats.operators.catalog import catalog_songs, enrich
+from playstats.operators.catalog import catalog_songs, distinct_catalog, enrich
 from playstats.operators.materialize import materialize
 from playstats.operators.ordinal import with_ordinal
 from playstats.operators.ranking import top_n
@@ -111,17 +111,17 @@ def recommend_songs(
     up: the ``k`` lowest-id unheard pool songs; else the ``k`` lowest-id unheard
     catalog songs; else the ``k`` lowest-id catalog songs. Ids order as text.
     """
-    # The cohort, its history and the two numberings are each used several
-    # times below; they are materialized once so that later steps read them
-    # instead of re-running the tier decision and the numbering.
+    # The cohort and its history are each used several times below; they are
+    # materialized once so that later steps read them instead of re-running
+    # the tier decision. The numberings store their sorted rows themselves.
     cohort = materialize(mood_listeners(plays, tracks, from_mood, min_share, cohort_fallback_n))
     catalog = catalog_songs(tracks)
     heard = materialize(listening_history(plays, cohort))
 
-    pool_numbered = materialize(
-        with_ordinal(recommendation_pool(tracks, to_mood, pool_fallback_n).select("song_id"), ["song_id"], name="pos")
+    pool_numbered = with_ordinal(
+        recommendation_pool(tracks, to_mood, pool_fallback_n).select("song_id"), ["song_id"], name="pos"
     )
-    catalog_numbered = materialize(with_ordinal(catalog.select("song_id"), ["song_id"], name="pos"))
+    catalog_numbered = with_ordinal(catalog.select("song_id"), ["song_id"], name="pos")
 
     from_pool = first_unheard(cohort, heard, pool_numbered, k)
     rest = cohort.join(from_pool.select("user_id"), on="user_id", how="left_anti")
@@ -138,7 +138,12 @@ def recommend_songs(
         .unionByName(from_catalog.select("user_id", "song_id"))
         .unionByName(from_any.select("user_id", "song_id"))
     )
-    details = catalog.select("song_id", "title", "artist", "genre")
+    # Most listeners get the same first few pool songs, so joining the picks
+    # straight to the catalog would pile them into a few partitions. The
+    # catalog is first cut to the picked songs (few, so adaptive execution
+    # broadcasts them) and the picks stream past without a skewed shuffle.
+    picked_songs = picked.select("song_id").distinct()
+    details = distinct_catalog(tracks.join(picked_songs, on="song_id", how="left_semi"), ("title", "artist", "genre"))
     return picked.join(details, on="song_id", how="inner").select("user_id", "song_id", "title", "artist", "genre")
 
 
