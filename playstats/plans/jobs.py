@@ -4,7 +4,7 @@ Every function takes ``(spark, tables_dir)``, reads ``plays``, ``tracks`` or
 ``csv_exports`` from ``tables_dir`` and returns the analysis result as a
 DataFrame. The six published analyses also write their result as headered CSV
 under the session's shared output folder (see ``result_dir``), replacing any
-earlier output, and return what they wrote.
+earlier output, and return the rows they wrote.
 """
 
 from __future__ import annotations
@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playstats.operators.catalog import enrich_logs as _enrich_logs
+from playstats.operators.materialize import materialize
 from playstats.plans import profiles, quality, recommend, segments, songs
 from playstats.session import shared_dir
-from playstats.sources.csv_files import read_csv, write_csv
+from playstats.sources.csv_files import write_csv
 from playstats.sources.tables import read_plays, read_tables, read_tracks
 
 RESULTS_FOLDER = "playstats-results"
@@ -36,10 +37,14 @@ def _publish(
     single_file: bool = False,
     order: Sequence[Column] | None = None,
 ) -> DataFrame:
-    """Write ``df`` as headered CSV at ``path`` and return what was written."""
-    write_csv(df, path, single_file=single_file, sort_by=order)
-    written = read_csv(spark, path, df.schema)
-    return written.orderBy(*order) if order else written
+    """Compute ``df`` once, write it as headered CSV at ``path`` and return the same rows.
+
+    The result is checkpointed first, so the CSV and the returned DataFrame
+    are the same computation and the returned rows keep their exact types.
+    """
+    done = materialize(df)
+    write_csv(done, path, single_file=single_file, sort_by=order)
+    return done.orderBy(*order) if order else done
 
 
 # --- the six published analyses -------------------------------------------------

@@ -3,8 +3,9 @@
 Results replace earlier output (``mode("overwrite")``). A single-file result is
 shuffled to one partition right before the write, so the analysis itself
 still runs at full parallelism and only the final writer is a single task.
-Values round-trip exactly: doubles are written in their shortest exact form,
-NULL is written as an empty field and an empty string as ``""``.
+Doubles are written in their shortest exact form and round-trip exactly.
+NULL is written as an empty field and an empty string as ``""``; Spark's CSV
+reader reads both back as NULL.
 """
 
 from __future__ import annotations
@@ -21,10 +22,11 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     # Titles can carry edge spaces, which are part of the value.
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # Wall-clock times with microseconds; files with whole seconds read too.
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 
 
@@ -57,7 +59,6 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         spark.read.options(**CSV_OPTIONS)
         .option("enforceSchema", "false")
         .option("mode", "PERMISSIVE")
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
         .schema(schema)
         .csv(path)
     )
