@@ -1,6 +1,6 @@
 """Mood-based recommendations: unheard Happy songs for listeners who play many Sad ones.
 
-The whole job is one plan, with no per-user driver loop:
+There is no per-user driver loop; every step is a set-based Spark job:
 
 * the cohort and the song pool each take the first non-empty of their
   fallback tiers (``operators.tiers``);
@@ -18,6 +18,8 @@ The whole job is one plan, with no per-user driver loop:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -113,7 +115,9 @@ def recommend_songs(
     """
     # The cohort and its history are each used several times below; they are
     # materialized once so that later steps read them instead of re-running
-    # the tier decision. The numberings store their sorted rows themselves.
+    # the tier decision. The numberings store their sorted rows themselves,
+    # and each tier's picks (at most k rows per listener) are stored too, so
+    # later tiers and the final union read them instead of re-planning them.
     cohort = materialize(mood_listeners(plays, tracks, from_mood, min_share, cohort_fallback_n))
     catalog = catalog_songs(tracks)
     heard = materialize(listening_history(plays, cohort))
@@ -121,23 +125,23 @@ def recommend_songs(
     pool_numbered = with_ordinal(
         recommendation_pool(tracks, to_mood, pool_fallback_n).select("song_id"), ["song_id"], name="pos"
     )
-    catalog_numbered = with_ordinal(catalog.select("song_id"), ["song_id"], name="pos")
-
-    from_pool = first_unheard(cohort, heard, pool_numbered, k)
+    from_pool = materialize(first_unheard(cohort, heard, pool_numbered, k).select("user_id", "song_id"))
     rest = cohort.join(from_pool.select("user_id"), on="user_id", how="left_anti")
-    from_catalog = first_unheard(rest, heard, catalog_numbered, k)
-    left = rest.join(from_catalog.select("user_id"), on="user_id", how="left_anti")
-    # The first k catalog songs form a k-row table, so broadcasting it is safe.
-    first_k = F.broadcast(catalog_numbered.where(F.col("pos") <= k))
-    from_any = left.select("user_id", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(k).cast("long"))).alias("pos")).join(
-        first_k, on="pos", how="inner"
-    )
 
-    picked = (
-        from_pool.select("user_id", "song_id")
-        .unionByName(from_catalog.select("user_id", "song_id"))
-        .unionByName(from_any.select("user_id", "song_id"))
-    )
+    tiers = [from_pool]
+    # Listeners who heard the whole pool are rare; the catalog is numbered
+    # (a sort of the whole catalog) only when there is one.
+    if not rest.isEmpty():
+        catalog_numbered = with_ordinal(catalog.select("song_id"), ["song_id"], name="pos")
+        from_catalog = materialize(first_unheard(rest, heard, catalog_numbered, k).select("user_id", "song_id"))
+        left = rest.join(from_catalog.select("user_id"), on="user_id", how="left_anti")
+        # The first k catalog songs form a k-row table, so broadcasting it is safe.
+        first_k = F.broadcast(catalog_numbered.where(F.col("pos") <= k))
+        positions = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(k).cast("long"))).alias("pos")
+        from_any = left.select("user_id", positions).join(first_k, on="pos", how="inner")
+        tiers += [from_catalog, from_any.select("user_id", "song_id")]
+
+    picked = reduce(lambda a, b: a.unionByName(b), tiers)
     # Most listeners get the same first few pool songs, so joining the picks
     # straight to the catalog would pile them into a few partitions. The
     # catalog is first cut to the picked songs (few, so adaptive execution
