@@ -55,14 +55,18 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the cluster's shared checkpoint location.
 
     The location comes from ``spark.checkpoint.dir`` (or an earlier
-    ``setCheckpointDir``). Only when the session has none, as in a local test
-    run, a fresh folder is made and registered as the checkpoint directory.
+    ``setCheckpointDir``). Only a local-mode session without one, as in a test
+    run on one machine, gets a fresh folder registered as its checkpoint
+    directory; on a cluster a machine-local folder would not be shared, so the
+    setting is required there.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if not root:
+            if not sc.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by the cluster")
             root = tempfile.mkdtemp(prefix="playstats-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
