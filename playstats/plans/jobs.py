@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from playstats.operators.catalog import enrich_logs as _enrich_logs
 from playstats.operators.materialize import materialize
-from playstats.plans import profiles, quality, recommend, segments, songs
+from playstats.plans import partner, profiles, quality, recommend, segments, songs
 from playstats.session import shared_dir
 from playstats.sources.csv_files import write_csv
-from playstats.sources.tables import read_plays, read_tables, read_tracks
+from playstats.sources.tables import read_csv_exports, read_plays, read_tables, read_tracks
 
 RESULTS_FOLDER = "playstats-results"
 
@@ -278,3 +278,15 @@ def play_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def nonstandard_catalog_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.nonstandard_catalog_labels(read_tracks(spark, tables_dir))
+
+
+def merged_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return partner.merged_catalog(read_tracks(spark, tables_dir), read_csv_exports(spark, tables_dir))
+
+
+def partner_plays_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return partner.partner_plays_enriched(read_tracks(spark, tables_dir), read_csv_exports(spark, tables_dir))
+
+
+def export_ingest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return partner.export_ingest_report(read_csv_exports(spark, tables_dir))

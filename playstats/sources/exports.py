@@ -179,6 +179,11 @@ body AS (
 """
 
 
+def export_lines_sql(pattern: str) -> str:
+    """DuckDB CTEs ``lines``, ``split``, ``headers`` and ``body`` for files matching ``pattern``."""
+    return _LINES_SQL.replace("{pattern}", pattern)
+
+
 def _field_sql(name: str) -> str:
     return f"NULLIF(fields[list_position(header, '{name}')], '')"
 
