@@ -67,3 +67,14 @@ def attach_song_details(
 def catalog_songs(tracks: DataFrame) -> DataFrame:
     """The catalog as one row per song (its distinct records), in the catalog's column order."""
     return tracks.select(*TRACK_COLUMNS).distinct()
+
+
+def not_in_catalog(rows: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Rows keyed by ``song_id`` whose id matches no catalog record.
+
+    Written as an outer join with a NULL test rather than an anti-join: the
+    optimizer pushes anti-joins below aggregations, which would join every
+    play with the catalog instead of one aggregated row per song.
+    """
+    known = tracks.select("song_id").distinct().withColumn("__known", F.lit(True))
+    return rows.join(known, on="song_id", how="left").where(F.col("__known").isNull()).drop("__known")

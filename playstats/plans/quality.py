@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playstats.functions.labels import GENRES, MOODS
+from playstats.operators.catalog import not_in_catalog
 from playstats.sources.tables import PLAY_COLUMNS, TRACK_COLUMNS
 
 
@@ -33,8 +34,8 @@ def catalog_duplicate_ids(tracks: DataFrame) -> DataFrame:
 def unmatched_song_plays(plays: DataFrame, tracks: DataFrame) -> DataFrame:
     """Non-NULL song ids of the log that match no catalog id exactly, with their plays.
 
-    Plays are aggregated per song first, then the per-song rows are anti-joined
-    with the catalog ids.
+    Plays are aggregated per song first; only the per-song rows meet the
+    catalog ids.
     """
     per_song = (
         plays.where(F.col("song_id").isNotNull())
@@ -46,42 +47,43 @@ def unmatched_song_plays(plays: DataFrame, tracks: DataFrame) -> DataFrame:
             F.max("played_at").alias("last_played"),
         )
     )
-    known = tracks.select("song_id")
-    return per_song.join(known, on="song_id", how="left_anti").select(
-        "song_id", "plays", "listeners", "first_played", "last_played"
-    )
+    return not_in_catalog(per_song, tracks).select("song_id", "plays", "listeners", "first_played", "last_played")
 
 
 def play_quality_report(plays: DataFrame, tracks: DataFrame, late_after_hours: int = 1) -> DataFrame:
     """One row of log health counts.
 
-    Totals, NULL counts and late rows come from one aggregation; the number of
-    distinct rows and of plays of unknown songs are scalar subqueries over
-    their own aggregations.
+    The log is grouped once by all five columns (NULL equal to NULL). Every
+    count follows from the groups and their sizes: the number of groups is
+    the number of distinct rows, the sizes add up to all rows, and the NULL
+    and late counts add the sizes of the groups that qualify. Plays of unknown
+    songs roll the same groups up per song and anti-join them with the catalog
+    ids, inside a scalar subquery that reuses the grouping's shuffle.
     """
+    groups = plays.groupBy(*PLAY_COLUMNS).agg(F.count("*").alias("n"))
     late = F.col("ingested_at") > F.col("played_at") + F.make_interval(hours=F.lit(late_after_hours))
-    base = plays.agg(
-        F.count("*").alias("total_rows"),
-        F.count_if(F.col("user_id").isNull()).alias("null_user_id"),
-        F.count_if(F.col("song_id").isNull()).alias("null_song_id"),
-        F.count_if(F.col("played_at").isNull()).alias("null_played_at"),
-        F.count_if(F.col("duration_sec").isNull()).alias("null_duration_sec"),
-        F.count_if(late).alias("late_rows"),
+
+    def rows_where(cond):
+        return F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0)).cast("long")
+
+    # The NULL-id test sits inside the sum, not in a filter, so the optimizer
+    # cannot push it below the grouping and both uses share one shuffle.
+    per_song = groups.groupBy("song_id").agg(F.sum("n").alias("n"))
+    known = tracks.select("song_id").distinct().withColumn("known", F.lit(True))
+    unknown = (
+        per_song.join(known, on="song_id", how="left")
+        .agg(rows_where(F.col("song_id").isNotNull() & F.col("known").isNull()))
+        .scalar()
     )
-    distinct_rows = plays.select(*PLAY_COLUMNS).distinct().agg(F.count("*")).scalar()
-    per_song = plays.where(F.col("song_id").isNotNull()).groupBy("song_id").agg(F.count("*").alias("n"))
-    unknown = per_song.join(tracks.select("song_id"), on="song_id", how="left_anti").agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("long")
-    ).scalar()
-    return base.select(
-        "total_rows",
-        distinct_rows.alias("distinct_rows"),
-        "null_user_id",
-        "null_song_id",
-        "null_played_at",
-        "null_duration_sec",
+    return groups.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_rows"),
+        F.count("*").alias("distinct_rows"),
+        rows_where(F.col("user_id").isNull()).alias("null_user_id"),
+        rows_where(F.col("song_id").isNull()).alias("null_song_id"),
+        rows_where(F.col("played_at").isNull()).alias("null_played_at"),
+        rows_where(F.col("duration_sec").isNull()).alias("null_duration_sec"),
         unknown.alias("unknown_song"),
-        "late_rows",
+        rows_where(late).alias("late_rows"),
     )
 
 

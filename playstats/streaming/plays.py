@@ -30,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playstats.functions.columns import event_time, hour_start, is_night, ratio, week_start
 from playstats.operators.catalog import distinct_catalog
+from playstats.operators.materialize import materialize
 from playstats.operators.ranking import top_n_per_group
 from playstats.sources.tables import PLAY_COLUMNS, PLAYS_SCHEMA
 
@@ -178,9 +179,10 @@ def hourly_genre_counts(
     timed = stream.where(F.col("played_at").isNotNull()).withColumn("hour_start", hour_start(F.col("played_at")))
     counted = timed.where(F.col("ingested_at") < F.col("hour_start") + F.make_interval(secs=F.lit(seconds)))
     counted = counted.withColumn("event_time", event_time(F.col("played_at")))
-    with_genre = counted.withWatermark("event_time", f"{seconds} seconds").join(
-        distinct_catalog(tracks, ("genre",)), on="song_id", how="left"
-    )
+    # The song-to-genre lookup is stored once; otherwise every micro-batch
+    # would de-duplicate the catalog again for its stream-static join.
+    genres = materialize(distinct_catalog(tracks, ("genre",)))
+    with_genre = counted.withWatermark("event_time", f"{seconds} seconds").join(genres, on="song_id", how="left")
     counts = with_genre.groupBy(F.window("event_time", "1 hour").alias("h"), "hour_start", "genre").agg(
         F.count("*").alias("play_count")
     )
