@@ -18,7 +18,8 @@ from playstats.operators.catalog import attach_song_details, catalog_songs, dist
 from playstats.operators.ranking import top_n, top_n_per_group
 from playstats.sources.tables import PLAY_COLUMNS
 
-REFERENCE_DATE = dt.date(2025, 4, 1)
+# The date the "this week" charts end on.
+CHART_DATE = dt.date(2025, 4, 1)
 
 
 def _by_plays():
@@ -39,7 +40,7 @@ def avg_listen_time(plays: DataFrame, tracks: DataFrame) -> DataFrame:
     return with_details.select("song_id", "avg_duration_sec", "play_count", "title", "artist").orderBy(*_by_plays())
 
 
-def recent_plays(plays: DataFrame, as_of: dt.date = REFERENCE_DATE, days: int = 7, bounded: bool = False) -> DataFrame:
+def recent_plays(plays: DataFrame, as_of: dt.date = CHART_DATE, days: int = 7, bounded: bool = False) -> DataFrame:
     """Plays dated ``as_of - (days - 1)`` or later (and not after ``as_of`` when bounded)."""
     return plays.where(in_period(F.col("played_at"), as_of, days, bounded)).select(*PLAY_COLUMNS)
 
@@ -47,7 +48,7 @@ def recent_plays(plays: DataFrame, as_of: dt.date = REFERENCE_DATE, days: int =
 def top_songs(
     plays: DataFrame,
     tracks: DataFrame,
-    as_of: dt.date = REFERENCE_DATE,
+    as_of: dt.date = CHART_DATE,
     days: int = 7,
     n: int = 10,
     bounded: bool = False,
@@ -64,7 +65,7 @@ def top_songs(
 
 
 def weekly_top_songs_per_genre(
-    plays: DataFrame, tracks: DataFrame, as_of: dt.date = REFERENCE_DATE, days: int = 7, n: int = 10
+    plays: DataFrame, tracks: DataFrame, as_of: dt.date = CHART_DATE, days: int = 7, n: int = 10
 ) -> DataFrame:
     """For each catalog genre, the ``n`` songs with most plays in the period.
 
@@ -86,7 +87,7 @@ def weekly_top_songs_per_genre(
     return best.select("genre", "song_id", "title", "artist", "play_count", "position")
 
 
-def song_weekly_report(plays: DataFrame, tracks: DataFrame, as_of: dt.date = REFERENCE_DATE, days: int = 7) -> DataFrame:
+def song_weekly_report(plays: DataFrame, tracks: DataFrame, as_of: dt.date = CHART_DATE, days: int = 7) -> DataFrame:
     """Per played song: all plays, mean listen time, listeners, plays in the period, details."""
     stats = (
         plays.where(F.col("song_id").isNotNull())
