@@ -51,8 +51,8 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType) -> DataFrame:
-    df = spark.read.parquet(table_path(tables_dir, name))
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    """Read with the declared schema, so no job is spent inferring it from file footers."""
+    return spark.read.schema(schema).parquet(table_path(tables_dir, name)).select(*schema.fieldNames())
 
 
 def read_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
