@@ -57,9 +57,9 @@ def mood_listeners(
     highest = top_n(
         shares.where(F.col("mood_plays") > 0), [F.col("share").desc(), F.col("user_id").asc()], fallback_n
     ).select("user_id")
-    lowest = top_n(
-        plays.where(F.col("user_id").isNotNull()).select("user_id").distinct(), [F.col("user_id").asc()], fallback_n
-    )
+    # The shares hold every non-NULL listener once, so the last tier needs no
+    # distinct over the log.
+    lowest = top_n(shares.select("user_id"), [F.col("user_id").asc()], fallback_n)
     return first_nonempty(above, highest, lowest)
 
 
