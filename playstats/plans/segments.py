@@ -114,14 +114,15 @@ def loyal_users(
 ) -> DataFrame:
     """Score rows at or above the median-derived threshold; the top ``fallback_n`` if too few pass.
 
-    The threshold is a one-row scalar subquery and the fallback test a count
-    subquery, so the whole decision stays in one plan.
+    The threshold is a stored one-row result read as a scalar subquery, and
+    the fallback test a count subquery, so the decision stays in the plan.
     """
     # The score rows (at most a few per listener) feed the median, the cut,
     # the fallback test and the fallback; materialized once, the log is
     # aggregated a single time.
     scores = materialize(loyalty_scores(plays, tracks))
-    threshold = loyalty_threshold(scores, floor, factor).select("threshold").scalar()
+    # One stored row, read by the cut and by the fallback test.
+    threshold = materialize(loyalty_threshold(scores, floor, factor)).select("threshold").scalar()
     passing = scores.where(F.col("loyalty_score") >= threshold)
     top = scores.orderBy(*_score_order()).limit(fallback_n)
     return when_count_below(passing, min_rows, top)
