@@ -183,6 +183,10 @@ def user_listening_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.listening_profile(t.plays, t.tracks)
 
 
+def user_weekly_listening(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.weekly_listening(read_plays(spark, tables_dir))
+
+
 def recent_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return songs.recent_plays(read_plays(spark, tables_dir))
 

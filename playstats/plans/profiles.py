@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playstats.functions.columns import is_night, ratio
+from playstats.functions.columns import is_night, ratio, week_start
 from playstats.operators.catalog import enrich
 from playstats.operators.ranking import keep_top_ties
 
@@ -112,6 +112,22 @@ def listening_profile(plays: DataFrame, tracks: DataFrame) -> DataFrame:
     )
 
 
+def weekly_listening(plays: DataFrame) -> DataFrame:
+    """Per non-NULL listener and Monday-aligned calendar week of play time: plays, seconds, songs.
+
+    Plays without a time belong to no week. ``listened_sec`` adds the
+    durations as stored (NULLs skipped), ``distinct_songs`` counts non-NULL
+    song ids. One aggregation; the distinct count groups by (listener, week,
+    song) first, so a heavy listener is spread over many tasks.
+    """
+    timed = plays.where(F.col("user_id").isNotNull() & F.col("played_at").isNotNull())
+    return timed.groupBy("user_id", week_start(F.col("played_at")).alias("week_start")).agg(
+        F.count("*").alias("plays"),
+        F.sum("duration_sec").alias("listened_sec"),
+        F.countDistinct("song_id").alias("distinct_songs"),
+    )
+
+
 # Oracle SQL (DuckDB, tables as views named plays and tracks) stating what each
 # analysis returns, used by the test-suite to check the Spark plans.
 USER_GENRE_COUNTS_SQL = """
@@ -186,3 +202,10 @@ SELECT u.user_id, u.total_plays::BIGINT AS total_plays, u.night_plays::BIGINT AS
        (SELECT max(n) FROM g WHERE g.user_id = u.user_id)::DOUBLE / u.total_plays AS loyalty_score
 FROM u
 """
+
+USER_WEEKLY_LISTENING_SQL = """
+SELECT user_id, date_trunc('week', played_at) AS week_start, count(*)::BIGINT AS plays,
+       sum(duration_sec)::BIGINT AS listened_sec, count(DISTINCT song_id)::BIGINT AS distinct_songs
+FROM plays WHERE user_id IS NOT NULL AND played_at IS NOT NULL
+GROUP BY 1, 2
+"""
