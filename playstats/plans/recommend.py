@@ -23,7 +23,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playstats.operators.catalog import catalog_songs, distinct_catalog, enrich
+from playstats.operators.catalog import catalog_songs, enrich
 from playstats.operators.materialize import materialize
 from playstats.operators.ordinal import with_ordinal
 from playstats.operators.ranking import top_n
@@ -79,22 +79,42 @@ def listening_history(plays: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+# Positions up to this bound are looked up in a broadcast table of at most
+# this many rows. Most listeners' first unheard songs are among the first few
+# positions, so a shuffled join on position would pile them into a few tasks.
+HEAD_POSITIONS = 1024
+
+
+def at_positions(rows: DataFrame, numbered: DataFrame) -> DataFrame:
+    """Join rows carrying ``pos`` to the numbered songs, splitting the hot low positions off.
+
+    Low positions (the hot keys) join a broadcast table bounded by
+    ``HEAD_POSITIONS`` rows; the rest take an ordinary shuffled join.
+    """
+    head = F.broadcast(numbered.where(F.col("pos") <= HEAD_POSITIONS))
+    tail = numbered.where(F.col("pos") > HEAD_POSITIONS)
+    near = rows.where(F.col("pos") <= HEAD_POSITIONS).join(head, on="pos", how="inner")
+    far = rows.where(F.col("pos") > HEAD_POSITIONS).join(tail, on="pos", how="inner")
+    return near.unionByName(far)
+
+
 def first_unheard(users: DataFrame, heard: DataFrame, numbered: DataFrame, k: int) -> DataFrame:
     """Per listener, the first ``k`` numbered songs not in their history.
 
-    ``numbered`` has (song_id, pos) with pos 1..n; the result has
-    (user_id, song_id, pos). A listener who heard every numbered song gets no row.
+    ``numbered`` has ``song_id``, ``pos`` (1..n) and any song details; the
+    result has ``user_id``, ``pos`` and the same song columns. A listener who
+    heard every numbered song gets no row.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     own = heard.join(users.select("user_id"), on="user_id", how="left_semi")
-    heard_pos = own.join(numbered, on="song_id", how="inner").select("user_id", "pos")
+    heard_pos = own.join(numbered.select("song_id", "pos"), on="song_id", how="inner").select("user_id", "pos")
     origins = heard_pos.unionByName(users.select("user_id", F.lit(0).cast("long").alias("pos")))
     candidates = origins.select("user_id", F.explode(F.sequence(F.col("pos") + 1, F.col("pos") + k)).alias("pos"))
     unheard = candidates.join(heard_pos, on=["user_id", "pos"], how="left_anti")
     first = unheard.withColumn("__rank", F.dense_rank().over(Window.partitionBy("user_id").orderBy("pos")))
     first = first.where(F.col("__rank") <= k).select("user_id", "pos").dropDuplicates(["user_id", "pos"])
-    return first.join(numbered, on="pos", how="inner").select("user_id", "song_id", "pos")
+    return at_positions(first, numbered)
 
 
 def recommend_songs(
@@ -122,34 +142,33 @@ def recommend_songs(
     catalog = catalog_songs(tracks)
     heard = materialize(listening_history(plays, cohort))
 
+    # Songs are numbered in id order; the details make the key unique (they
+    # are also what the result carries).
+    details = ("song_id", "title", "artist", "genre")
     pool_numbered = with_ordinal(
-        recommendation_pool(tracks, to_mood, pool_fallback_n).select("song_id"), ["song_id"], name="pos"
+        recommendation_pool(tracks, to_mood, pool_fallback_n).select(*details), list(details), name="pos"
     )
-    from_pool = materialize(first_unheard(cohort, heard, pool_numbered, k).select("user_id", "song_id"))
+    from_pool = materialize(first_unheard(cohort, heard, pool_numbered, k).select("user_id", *details))
     rest = cohort.join(from_pool.select("user_id"), on="user_id", how="left_anti")
 
     tiers = [from_pool]
     # Listeners who heard the whole pool are rare; the catalog is numbered
     # (a sort of the whole catalog) only when there is one.
     if not rest.isEmpty():
-        catalog_numbered = with_ordinal(catalog.select("song_id"), ["song_id"], name="pos")
-        from_catalog = materialize(first_unheard(rest, heard, catalog_numbered, k).select("user_id", "song_id"))
+        catalog_numbered = with_ordinal(catalog.select(*details), list(details), name="pos")
+        from_catalog = materialize(first_unheard(rest, heard, catalog_numbered, k).select("user_id", *details))
         left = rest.join(from_catalog.select("user_id"), on="user_id", how="left_anti")
         # The first k catalog songs form a k-row table, so broadcasting it is safe.
         first_k = F.broadcast(catalog_numbered.where(F.col("pos") <= k))
         positions = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(k).cast("long"))).alias("pos")
         from_any = left.select("user_id", positions).join(first_k, on="pos", how="inner")
-        tiers += [from_catalog, from_any.select("user_id", "song_id")]
+        tiers += [from_catalog, from_any.select("user_id", *details)]
 
+    # The numberings carry the song details, so no join with the catalog is
+    # needed here (most listeners share the same few songs, which would make
+    # that join badly skewed).
     picked = reduce(lambda a, b: a.unionByName(b), tiers)
-    # Most listeners get the same first few pool songs, so joining the picks
-    # straight to the catalog would pile them into a few partitions. The
-    # catalog is first cut to the picked songs (few, so adaptive execution
-    # broadcasts them) and the picks stream past without a skewed shuffle.
-    picked_songs = picked.select("song_id").distinct()
-    details = distinct_catalog(tracks.join(picked_songs, on="song_id", how="left_semi"), ("title", "artist", "genre"))
-    return picked.join(details, on="song_id", how="inner").select("user_id", "song_id", "title", "artist", "genre")
-
+    return picked.select("user_id", "song_id", "title", "artist", "genre")
 
 _SHARES_CTE = """
 catalog AS (SELECT DISTINCT * FROM tracks),
