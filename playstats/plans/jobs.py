@@ -9,7 +9,7 @@ earlier output, and return the rows they wrote.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from playstats.operators.materialize import materialize
 from playstats.plans import partner, profiles, quality, recommend, segments, songs
 from playstats.session import shared_dir
 from playstats.sources.csv_files import write_csv
-from playstats.sources.tables import read_csv_exports, read_plays, read_tables, read_tracks
+from playstats.sources.tables import Tables, read_csv_exports, read_plays, read_tables, read_tracks
 
 RESULTS_FOLDER = "playstats-results"
 
@@ -86,22 +86,27 @@ def night_owls_result(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.night_owls(read_plays(spark, tables_dir))
 
 
-# name -> (analysis, single file, order of the written rows)
-PUBLISHED = {
-    "user_favorite_genres": (favorite_genres_result, False, None),
-    "avg_listen_time_per_song": (avg_listen_time_result, False, _by_plays),
-    "top_songs_this_week": (top_songs_result, False, _by_plays),
-    "happy_recommendations": (recommendations_result, True, None),
-    "genre_loyalty_scores": (loyalty_result, True, None),
-    "night_owl_users": (night_owls_result, False, _by_night_ratio),
+# name -> (analysis of the tables, single file, order of the written rows)
+PUBLISHED: dict[str, tuple[Callable[[Tables], DataFrame], bool, Callable[[], list[Column]] | None]] = {
+    "user_favorite_genres": (lambda t: profiles.favorite_genres(t.plays, t.tracks), False, None),
+    "avg_listen_time_per_song": (lambda t: songs.avg_listen_time(t.plays, t.tracks), False, _by_plays),
+    "top_songs_this_week": (lambda t: songs.top_songs(t.plays, t.tracks), False, _by_plays),
+    "happy_recommendations": (lambda t: recommend.recommend_songs(t.plays, t.tracks), True, None),
+    "genre_loyalty_scores": (lambda t: segments.loyal_users(t.plays, t.tracks), True, None),
+    "night_owl_users": (lambda t: segments.night_owls(t.plays), False, _by_night_ratio),
 }
 
 
-def publish(spark: SparkSession, tables_dir: str, name: str, output_root: str | None = None) -> DataFrame:
-    """Run one published analysis, write it under ``output_root`` and return what was written."""
+def publish_tables(spark: SparkSession, tables: Tables, name: str, output_root: str | None = None) -> DataFrame:
+    """Run one published analysis on ``tables``, write it under ``output_root`` and return its rows."""
     analysis, single_file, order = PUBLISHED[name]
     path = result_dir(spark, name, output_root)
-    return _publish(spark, analysis(spark, tables_dir), path, single_file, order() if order else None)
+    return _publish(spark, analysis(tables), path, single_file, order() if order else None)
+
+
+def publish(spark: SparkSession, tables_dir: str, name: str, output_root: str | None = None) -> DataFrame:
+    """Run one published analysis over ``tables_dir``, write it and return its rows."""
+    return publish_tables(spark, read_tables(spark, tables_dir), name, output_root)
 
 
 def user_favorite_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,15 +136,15 @@ def night_owl_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 def analysis_batch_run(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """Write all six published analyses under one root and report their row counts.
 
-    Each folder is replaced as a whole by Spark's committed overwrite, so a run
-    stopped anywhere and started again ends with the same six folders as one
-    uninterrupted run. The counts are read back from the written folders.
+    The tables are read once, so their file listing is fixed and all six
+    analyses see the same snapshot even if files arrive meanwhile. Each folder
+    is replaced as a whole by Spark's committed overwrite, so a run stopped
+    anywhere and started again ends with the same six folders as one
+    uninterrupted run. The counts are those of the written results.
     """
     root = output_root or shared_dir(spark, RESULTS_FOLDER, "batch")
-    counts = []
-    for name in PUBLISHED:
-        written = publish(spark, tables_dir, name, root)
-        counts.append((name, written.count()))
+    tables = read_tables(spark, tables_dir)
+    counts = [(name, publish_tables(spark, tables, name, root).count()) for name in PUBLISHED]
     return spark.createDataFrame(counts, "output_name string, row_count bigint")
 
 

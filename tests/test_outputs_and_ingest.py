@@ -45,8 +45,9 @@ def test_batch_run_is_repeatable_and_matches_each_analysis(spark, sf0001, scratc
     again = {r["output_name"]: r["row_count"] for r in jobs.analysis_batch_run(spark, sf0001, scratch).collect()}
     assert first == again
     assert set(first) == set(jobs.PUBLISHED)
+    tables = read_tables(spark, sf0001)
     for name, (analysis, single_file, _) in jobs.PUBLISHED.items():
-        assert first[name] == analysis(spark, sf0001).count()
+        assert first[name] == analysis(tables).count()
         parts = glob.glob(os.path.join(scratch, name, "part-*.csv"))
         if single_file:
             assert len(parts) == 1
