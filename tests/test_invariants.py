@@ -84,3 +84,25 @@ def test_song_report_agrees_with_listen_time_and_chart(tables):
     chart = songs.top_songs(tables.plays, tables.tracks).where(F.col("song_id").isNotNull())
     week = report.select("song_id", "week_plays").join(chart.select("song_id", "play_count"), "song_id")
     assert week.where(F.col("week_plays") != F.col("play_count")).count() == 0
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from playstats.plans import jobs
+    from playstats.sources import exports
+    from tests.oracle import assert_same, duckdb_frame
+
+    cases = [
+        (jobs.night_play_ratios, segments.NIGHT_PLAY_RATIOS_SQL),
+        (jobs.top_songs_bounded_week, songs.TOP_SONGS_BOUNDED_WEEK_SQL),
+        (jobs.user_weekly_listening, profiles.USER_WEEKLY_LISTENING_SQL),
+        (exports.rejected_export_lines_job, exports.REJECTED_EXPORT_LINES_SQL),
+        (lambda s, d: exports.parse_listening_logs(exports.read_csv_exports(s, d)), exports.INGEST_LISTENING_LOGS_SQL),
+    ]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    # A zone with a daylight-saving switch inside the log's month.
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        for job, sql in cases:
+            assert_same(job(spark, sf001), duckdb_frame(sf001, sql))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
