@@ -64,11 +64,21 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     )
 
 
-def read_logs(spark: SparkSession, path: str) -> DataFrame:
-    """A play log written as headered CSV."""
-    return read_csv(spark, path, PLAYS_SCHEMA)
+def read_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Read a headered CSV folder letting Spark infer the column types.
+
+    Costs an extra pass over the files, and an id column holding only digits
+    (``02865742``) comes back as a number, losing its leading zeros; prefer
+    the declared schemas.
+    """
+    return spark.read.options(**CSV_OPTIONS).option("inferSchema", "true").csv(path)
+
+
+def read_logs(spark: SparkSession, path: str, infer_schema: bool = False) -> DataFrame:
+    """A play log written as headered CSV; declared types unless ``infer_schema``."""
+    return read_inferred(spark, path) if infer_schema else read_csv(spark, path, PLAYS_SCHEMA)
 
 
-def read_songs(spark: SparkSession, path: str) -> DataFrame:
-    """A song catalog written as headered CSV."""
-    return read_csv(spark, path, TRACKS_SCHEMA)
+def read_songs(spark: SparkSession, path: str, infer_schema: bool = False) -> DataFrame:
+    """A song catalog written as headered CSV; declared types unless ``infer_schema``."""
+    return read_inferred(spark, path) if infer_schema else read_csv(spark, path, TRACKS_SCHEMA)

@@ -38,6 +38,8 @@ def test_csv_round_trip(spark, scratch):
     back = read_logs(spark, os.path.join(scratch, "logs")).collect()
     assert sorted(back, key=str) == sorted(plays_df.collect(), key=str)
     assert len(glob.glob(os.path.join(scratch, "songs", "part-*.csv"))) == 1
+    inferred = read_logs(spark, os.path.join(scratch, "logs"), infer_schema=True)
+    assert dict(inferred.dtypes)["duration_sec"] == "int" and inferred.count() == 2
 
 
 def test_batch_run_is_repeatable_and_matches_each_analysis(spark, sf0001, scratch):
