@@ -299,3 +299,8 @@ def partner_plays_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_ingest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return partner.export_ingest_report(read_csv_exports(spark, tables_dir))
+
+
+def combined_favorite_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_tables(spark, tables_dir)
+    return partner.combined_favorite_genres(t.plays, t.tracks, read_csv_exports(spark, tables_dir))

@@ -7,7 +7,9 @@ ingest (``sources.exports``):
 
 * ``merged_catalog``: the catalog's songs plus exported songs, one row per id;
 * ``partner_plays_enriched``: exported plays with the merged catalog's details;
-* ``export_ingest_report``: per exported file, how its lines were handled.
+* ``export_ingest_report``: per exported file, how its lines were handled;
+* ``combined_favorite_genres``: favourite genres over the log and the
+  partner plays together.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from playstats.sources.exports import (
     parse_listening_logs,
     parse_songs_metadata,
 )
+from playstats.operators.ranking import keep_top_ties
 from playstats.sources.tables import TRACK_COLUMNS
 
 _DETAILS = ("title", "artist", "genre", "mood")
@@ -93,6 +96,23 @@ def export_ingest_report(export_lines: DataFrame) -> DataFrame:
     )
 
 
+def combined_favorite_genres(plays: DataFrame, tracks: DataFrame, export_lines: DataFrame) -> DataFrame:
+    """Each listener's most played genre(s) over plays and partner plays, ties kept.
+
+    Genres come from the merged catalog, so songs known only from exports
+    count under their genre. As in the log's own favourite genres, a NULL
+    listener is one listener and a NULL genre one genre.
+    """
+    partner_plays = parse_listening_logs(export_lines).select("user_id", "song_id")
+    both = plays.select("user_id", "song_id").unionByName(partner_plays)
+    genres = merged_catalog(tracks, export_lines).select("song_id", "genre")
+    counts = both.join(genres, on="song_id", how="left").groupBy("user_id", "genre").agg(
+        F.count("*").alias("play_count")
+    )
+    best = keep_top_ties(counts, ["user_id"], [F.col("play_count").desc()])
+    return best.select("user_id", F.col("genre").alias("favorite_genre"), "play_count")
+
+
 MERGED_CATALOG_SQL = f"""
 WITH {export_lines_sql(r"exports/songs_metadata_.*\.csv")},
 exported AS (
@@ -138,3 +158,16 @@ SELECT f.file_name, f.kind, f.total_lines,
        coalesce((SELECT sum(n) FROM rej WHERE rej.file_name = f.file_name), 0)::BIGINT AS rejected
 FROM files f WHERE f.kind IS NOT NULL
 """
+
+COMBINED_FAVORITE_GENRES_SQL = f"""
+WITH both_plays AS (
+  SELECT user_id, song_id FROM plays
+  UNION ALL SELECT user_id, song_id FROM ({INGEST_LISTENING_LOGS_SQL})),
+genres AS (SELECT song_id, genre FROM ({MERGED_CATALOG_SQL})),
+counts AS (
+  SELECT b.user_id, g.genre, count(*)::BIGINT AS play_count
+  FROM both_plays b LEFT JOIN genres g ON b.song_id = g.song_id
+  GROUP BY b.user_id, g.genre)
+SELECT user_id, genre AS favorite_genre, play_count FROM counts
+QUALIFY play_count = max(play_count) OVER (PARTITION BY user_id)
+"""
