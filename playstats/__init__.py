@@ -13,4 +13,3 @@ sub-packages are:
 * ``streaming`` - Structured Streaming versions of ingest and live reports.
 """
 
-__all__ = ["session"]

@@ -106,3 +106,14 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
             assert_same(job(spark, sf001), duckdb_frame(sf001, sql))
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_recommendation_plan_does_not_grow_with_the_cohort(tables):
+    def plan_size(min_share):
+        df = recommend.recommend_songs(tables.plays, tables.tracks, min_share=min_share)
+        return len(df._jdf.queryExecution().executedPlan().toString().splitlines()), df.count()
+
+    small_plan, small_rows = plan_size(0.3)
+    large_plan, large_rows = plan_size(0.1)
+    assert large_rows > small_rows
+    assert large_plan == small_plan
