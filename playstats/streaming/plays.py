@@ -179,8 +179,9 @@ def hourly_genre_counts(
     timed = stream.where(F.col("played_at").isNotNull()).withColumn("hour_start", hour_start(F.col("played_at")))
     counted = timed.where(F.col("ingested_at") < F.col("hour_start") + F.make_interval(secs=F.lit(seconds)))
     counted = counted.withColumn("event_time", event_time(F.col("played_at")))
-    # The song-to-genre lookup is stored once; otherwise every micro-batch
-    # would de-duplicate the catalog again for its stream-static join.
+    # The song-to-genre lookup is stored once when the query starts; otherwise
+    # every micro-batch would de-duplicate the catalog again for its
+    # stream-static join. Catalog changes are picked up on the next start.
     genres = materialize(distinct_catalog(tracks, ("genre",)))
     with_genre = counted.withWatermark("event_time", f"{seconds} seconds").join(genres, on="song_id", how="left")
     counts = with_genre.groupBy(F.window("event_time", "1 hour").alias("h"), "hour_start", "genre").agg(
