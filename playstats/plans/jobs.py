@@ -97,11 +97,21 @@ PUBLISHED: dict[str, tuple[Callable[[Tables], DataFrame], bool, Callable[[], lis
 }
 
 
-def publish_tables(spark: SparkSession, tables: Tables, name: str, output_root: str | None = None) -> DataFrame:
-    """Run one published analysis on ``tables``, write it under ``output_root`` and return its rows."""
-    analysis, single_file, order = PUBLISHED[name]
+def publish_tables(
+    spark: SparkSession,
+    tables: Tables,
+    name: str,
+    output_root: str | None = None,
+    analysis: Callable[[Tables], DataFrame] | None = None,
+) -> DataFrame:
+    """Run one published analysis on ``tables``, write it under ``output_root`` and return its rows.
+
+    ``analysis`` replaces the registered one, for callers that computed a
+    shared intermediate result first.
+    """
+    registered, single_file, order = PUBLISHED[name]
     path = result_dir(spark, name, output_root)
-    return _publish(spark, analysis(tables), path, single_file, order() if order else None)
+    return _publish(spark, (analysis or registered)(tables), path, single_file, order() if order else None)
 
 
 def publish(spark: SparkSession, tables_dir: str, name: str, output_root: str | None = None) -> DataFrame:
@@ -144,7 +154,20 @@ def analysis_batch_run(spark: SparkSession, tables_dir: str, output_root: str |
     """
     root = output_root or shared_dir(spark, RESULTS_FOLDER, "batch")
     tables = read_tables(spark, tables_dir)
-    counts = [(name, publish_tables(spark, tables, name, root).count()) for name in PUBLISHED]
+    # Favourite genres and loyalty both start from plays per (listener, genre);
+    # that pass over the log is made once and stored for both.
+    genre_counts = materialize(profiles.attribute_counts(tables.plays, tables.tracks, "genre"))
+    shared = {
+        "user_favorite_genres": lambda t: profiles.favorite_genres_from_counts(genre_counts),
+        "genre_loyalty_scores": lambda t: segments.loyal_users_from_scores(
+            materialize(segments.loyalty_scores_from_counts(genre_counts))
+        ),
+    }
+    counts = []
+    for name in PUBLISHED:
+        analysis = shared.get(name)
+        written = publish_tables(spark, tables, name, root, analysis)
+        counts.append((name, written.count()))
     return spark.createDataFrame(counts, "output_name string, row_count bigint")
 
 

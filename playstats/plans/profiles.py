@@ -70,8 +70,12 @@ def favorite_genres(plays: DataFrame, tracks: DataFrame) -> DataFrame:
 
     A NULL listener is one listener and a NULL genre one genre.
     """
-    counts = attribute_counts(plays, tracks, "genre")
-    best = keep_top_ties(counts, ["user_id"], [F.col("play_count").desc()])
+    return favorite_genres_from_counts(attribute_counts(plays, tracks, "genre"))
+
+
+def favorite_genres_from_counts(genre_counts: DataFrame) -> DataFrame:
+    """``favorite_genres`` from plays per (user_id, genre) already counted."""
+    best = keep_top_ties(genre_counts, ["user_id"], [F.col("play_count").desc()])
     return best.select("user_id", F.col("genre").alias("favorite_genre"), "play_count")
 
 

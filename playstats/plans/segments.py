@@ -62,7 +62,12 @@ def loyalty_scores(plays: DataFrame, tracks: DataFrame) -> DataFrame:
     Ties are all kept (a NULL genre can be a favourite), so a listener can have
     several rows, all with the same score.
     """
-    counts = attribute_counts(plays.where(F.col("user_id").isNotNull()), tracks, "genre")
+    return loyalty_scores_from_counts(attribute_counts(plays.where(F.col("user_id").isNotNull()), tracks, "genre"))
+
+
+def loyalty_scores_from_counts(genre_counts: DataFrame) -> DataFrame:
+    """``loyalty_scores`` from plays per (user_id, genre) already counted; NULL listeners dropped."""
+    counts = genre_counts.where(F.col("user_id").isNotNull())
     with_total = counts.withColumn("total_plays", F.sum("play_count").over(Window.partitionBy("user_id")))
     best = keep_top_ties(with_total, ["user_id"], [F.col("play_count").desc()])
     return best.select(
@@ -120,7 +125,13 @@ def loyal_users(
     # The score rows (at most a few per listener) feed the median, the cut,
     # the fallback test and the fallback; materialized once, the log is
     # aggregated a single time.
-    scores = materialize(loyalty_scores(plays, tracks))
+    return loyal_users_from_scores(materialize(loyalty_scores(plays, tracks)), floor, factor, min_rows, fallback_n)
+
+
+def loyal_users_from_scores(
+    scores: DataFrame, floor: float = 0.33, factor: float = 1.1, min_rows: int = 5, fallback_n: int = 10
+) -> DataFrame:
+    """``loyal_users`` from score rows already computed (and best stored: they are read several times)."""
     # One stored row, read by the cut and by the fallback test.
     threshold = materialize(loyalty_threshold(scores, floor, factor)).select("threshold").scalar()
     passing = scores.where(F.col("loyalty_score") >= threshold)
