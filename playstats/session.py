@@ -57,22 +57,23 @@ def create_session(
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the cluster's shared checkpoint location.
 
-    The location comes from ``spark.checkpoint.dir`` (or an earlier
-    ``setCheckpointDir``). Only a local-mode session without one, as in a test
-    run on one machine, gets a fresh folder registered as its checkpoint
-    directory; on a cluster a machine-local folder would not be shared, so the
-    setting is required there.
+    The location is ``spark.checkpoint.dir`` as configured, which stays the
+    same when an application is started again, so results written under it
+    replace those of an earlier run. Without that setting, the folder set by
+    ``setCheckpointDir`` is used. Only a local-mode session with neither, as
+    in a test run on one machine, gets a fresh folder registered as its
+    checkpoint directory; on a cluster a machine-local folder would not be
+    shared, so the setting is required there. Reliable checkpoints are always
+    written where Spark keeps them for the running application.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if not root:
-            if not sc.master.startswith("local"):
-                raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by the cluster")
-            root = tempfile.mkdtemp(prefix="playstats-")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by the cluster")
+        root = tempfile.mkdtemp(prefix="playstats-")
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir() or root
     return "/".join([root.rstrip("/"), *parts]) if parts else root
 
 
