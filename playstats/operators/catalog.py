@@ -54,13 +54,14 @@ def attach_song_details(
     With ``bounded=True`` the caller promises ``rows`` is small by construction
     (a top-k list). The catalog is then first cut down with a semi-join against
     the broadcast ids, so only the matching records are de-duplicated and no
-    catalog-sized shuffle happens.
+    catalog-sized shuffle happens; the cut-down details (one per listed id)
+    are then broadcast to the rows.
     """
     if bounded:
         ids = F.broadcast(rows.select("song_id").where(F.col("song_id").isNotNull()).distinct())
         wanted = tracks.join(ids, on="song_id", how="left_semi")
         details = distinct_catalog(wanted, columns)
-        return details.join(F.broadcast(rows), on="song_id", how="right")
+        return rows.join(F.broadcast(details), on="song_id", how="left")
     return rows.join(distinct_catalog(tracks, columns), on="song_id", how="left")
 
 

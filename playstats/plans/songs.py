@@ -119,7 +119,8 @@ def catalog_mood_counts(tracks: DataFrame, moods: Sequence[str] = ("Happy", "Sad
         .groupBy("mood")
         .agg(F.countDistinct("song_id").alias("song_count"))
     )
-    joined = F.broadcast(wanted).join(counts, on="mood", how="left")
+    # At most one count per requested mood, so broadcasting the counts is safe.
+    joined = wanted.join(F.broadcast(counts), on="mood", how="left")
     return joined.select("mood", F.coalesce(F.col("song_count"), F.lit(0)).cast("long").alias("song_count"))
 
 
