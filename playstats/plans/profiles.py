@@ -17,7 +17,6 @@ from playstats.operators.catalog import enrich
 from playstats.operators.ranking import keep_top_ties
 
 
-
 def attribute_counts(plays: DataFrame, tracks: DataFrame, attribute: str) -> DataFrame:
     """Plays per (user_id, attribute), NULL user and NULL attribute each one value."""
     played = enrich(plays.select("user_id", "song_id"), tracks, (attribute,))

@@ -16,7 +16,6 @@ from playstats.operators.catalog import not_in_catalog
 from playstats.sources.tables import PLAY_COLUMNS, TRACK_COLUMNS
 
 
-
 def catalog_duplicate_ids(tracks: DataFrame) -> DataFrame:
     """Song ids held by more than one catalog record, with how many differ.
 

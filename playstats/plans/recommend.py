@@ -31,7 +31,6 @@ from playstats.operators.tiers import first_nonempty
 from playstats.plans.songs import songs_by_mood
 
 
-
 def mood_shares_for(plays: DataFrame, tracks: DataFrame, mood: str) -> DataFrame:
     """Per non-NULL listener: plays of ``mood``, all plays and the share."""
     played = enrich(plays.where(F.col("user_id").isNotNull()).select("user_id", "song_id"), tracks, ("mood",))

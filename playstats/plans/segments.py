@@ -19,7 +19,6 @@ from playstats.operators.tiers import when_count_below
 from playstats.plans.profiles import attribute_counts
 
 
-
 def _score_order():
     return [F.col("loyalty_score").desc(), F.col("user_id").asc_nulls_last(), F.col("favorite_genre").asc_nulls_last()]
 
