@@ -7,7 +7,6 @@ skew splitting, partition coalescing) and keeps the web UI off.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -78,9 +77,13 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
 
 
 def default_parallelism(spark: SparkSession) -> int:
-    """Number of partitions used for explicit repartitioning."""
+    """Number of partitions used for explicit repartitioning.
+
+    The session's shuffle partition count, or the cluster's default
+    parallelism when that setting is not a number (some platforms use "auto").
+    """
     value = spark.conf.get("spark.sql.shuffle.partitions", None)
     try:
         return max(1, int(value))
     except (TypeError, ValueError):
-        return max(1, os.cpu_count() or 1)
+        return max(1, spark.sparkContext.defaultParallelism)
