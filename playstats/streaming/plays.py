@@ -14,9 +14,12 @@ double counts a play:
 * Per-week and per-hour counts carry a watermark on ``played_at``, so Spark
   drops a week's or an hour's state once no counted play can still reach it.
 
-The watermarks assume a play is never stamped after it arrived
-(``played_at <= ingested_at``); then every play the rules count is on time for
-the watermark, and the rules themselves are applied as plain filters.
+The lateness rules are plain filters. The watermarks run on the earlier of
+``played_at`` and ``ingested_at``, which never runs ahead of arrival, so a
+play stamped in the future cannot push the watermark past plays that still
+count, and no counted play is ever behind it. Counts are kept per event-time
+window and per week (or hour) of play time, and the views add up the
+windows of each week (or hour).
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -122,12 +125,18 @@ def night_owls_view(spark: SparkSession, log_dir: str, min_ratio: float = 0.3) -
 # --- weekly top songs -----------------------------------------------------------
 
 
+def _arrival_bounded_time() -> Column:
+    """Event time for watermarks: the earlier of play and arrival, so it never runs ahead of arrival."""
+    return event_time(F.least(F.col("played_at"), F.col("ingested_at")))
+
+
 def weekly_song_counts(stream: DataFrame, lateness: dt.timedelta = WEEK_LATENESS) -> DataFrame:
     """Plays per (Monday-aligned week of play time, song) of plays that arrived on time.
 
     A play counts when it has a time and a song and arrived at most
-    ``lateness`` after it was played. The watermark lets Spark drop a week's
-    state once the stream has moved ``lateness`` past the week's end.
+    ``lateness`` after it was played. State is keyed by an event-time week
+    too, and the watermark lets Spark drop it once no counted play can reach
+    it any more.
     """
     seconds = int(lateness.total_seconds())
     on_time = stream.where(
@@ -135,14 +144,14 @@ def weekly_song_counts(stream: DataFrame, lateness: dt.timedelta = WEEK_LATENESS
         & F.col("song_id").isNotNull()
         & (F.col("ingested_at") <= F.col("played_at") + F.make_interval(secs=F.lit(seconds)))
     )
-    timed = on_time.withColumn("event_time", event_time(F.col("played_at")))
-    week = F.window("event_time", "7 days", "7 days", "4 days")
+    timed = on_time.withColumn("event_time", _arrival_bounded_time())
+    window = F.window("event_time", "7 days", "7 days", "4 days")
     counts = (
         timed.withWatermark("event_time", f"{seconds} seconds")
-        .groupBy(week.alias("week"), week_start(F.col("played_at")).alias("week_start"), "song_id")
+        .groupBy(window.alias("w"), week_start(F.col("played_at")).alias("week_start"), "song_id")
         .agg(F.count("*").alias("play_count"))
     )
-    return counts.select("week_start", "song_id", "play_count")
+    return counts.select(F.col("w.start").alias("window_start"), "week_start", "song_id", "play_count")
 
 
 def start_weekly_top_songs(
@@ -153,7 +162,8 @@ def start_weekly_top_songs(
 
 def weekly_top_songs_view(spark: SparkSession, log_dir: str, tracks: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` most played songs of each week (ties by song id), with the song's genre."""
-    counts = latest_rows(spark, log_dir, ["week_start", "song_id"])
+    latest = latest_rows(spark, log_dir, ["window_start", "week_start", "song_id"])
+    counts = latest.groupBy("week_start", "song_id").agg(F.sum("play_count").alias("play_count"))
     best = top_n_per_group(
         counts, ["week_start"], [F.col("play_count").desc(), F.col("song_id").asc()], n, position="position"
     )
@@ -171,23 +181,23 @@ def hourly_genre_counts(
 ) -> DataFrame:
     """Plays per (clock hour of play time, genre) of plays that arrived within ``acceptance`` of the hour's start.
 
-    The genre comes from a stream-static join with the catalog. With the
-    stream in arrival order no counted play is behind the watermark, and an
-    hour's state is dropped once the stream is ``acceptance`` past its end.
+    The genre comes from a stream-static join with the catalog. State is
+    keyed by an event-time hour too, and is dropped once the stream is
+    ``acceptance`` past it.
     """
     seconds = int(acceptance.total_seconds())
     timed = stream.where(F.col("played_at").isNotNull()).withColumn("hour_start", hour_start(F.col("played_at")))
     counted = timed.where(F.col("ingested_at") < F.col("hour_start") + F.make_interval(secs=F.lit(seconds)))
-    counted = counted.withColumn("event_time", event_time(F.col("played_at")))
+    counted = counted.withColumn("event_time", _arrival_bounded_time())
     # The song-to-genre lookup is stored once when the query starts; otherwise
     # every micro-batch would de-duplicate the catalog again for its
     # stream-static join. Catalog changes are picked up on the next start.
     genres = materialize(distinct_catalog(tracks, ("genre",)))
     with_genre = counted.withWatermark("event_time", f"{seconds} seconds").join(genres, on="song_id", how="left")
-    counts = with_genre.groupBy(F.window("event_time", "1 hour").alias("h"), "hour_start", "genre").agg(
+    counts = with_genre.groupBy(F.window("event_time", "1 hour").alias("w"), "hour_start", "genre").agg(
         F.count("*").alias("play_count")
     )
-    return counts.select("hour_start", "genre", "play_count")
+    return counts.select(F.col("w.start").alias("window_start"), "hour_start", "genre", "play_count")
 
 
 def start_hourly_genre_plays(
@@ -197,6 +207,7 @@ def start_hourly_genre_plays(
 
 
 def hourly_genre_plays_view(spark: SparkSession, log_dir: str) -> DataFrame:
-    current = latest_rows(spark, log_dir, ["hour_start", "genre"])
-    return current.select("hour_start", "genre", F.col("play_count").cast("long").alias("play_count"))
+    latest = latest_rows(spark, log_dir, ["window_start", "hour_start", "genre"])
+    counts = latest.groupBy("hour_start", "genre").agg(F.sum("play_count").alias("play_count"))
+    return counts.select("hour_start", "genre", F.col("play_count").cast("long").alias("play_count"))
 

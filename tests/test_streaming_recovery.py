@@ -11,6 +11,7 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from playstats.plans import segments
 from playstats.sources.tables import PLAYS_SCHEMA
@@ -133,3 +134,59 @@ def test_export_file_ingest_recovers_from_a_failed_batch(spark, scratch):
     expected = parse_listening_logs(spark.createDataFrame(table, CSV_EXPORTS_SCHEMA))
     assert_same(export_files.ingested_rows(spark, rows_dir), expected.toPandas())
     assert export_files.rejected_rows(spark, rejected_dir).count() == 1
+
+
+def _land_rows(landing: str, batches):
+    os.makedirs(landing, exist_ok=True)
+    schema = pa.schema(
+        [
+            ("user_id", pa.string()),
+            ("song_id", pa.string()),
+            ("played_at", pa.timestamp("us")),
+            ("duration_sec", pa.int32()),
+            ("ingested_at", pa.timestamp("us")),
+        ]
+    )
+    for n, rows in enumerate(batches):
+        table = pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema=schema)
+        path = os.path.join(landing, f"{n:04d}.parquet")
+        pq.write_table(table, path)
+        os.utime(path, (1_700_000_000 + n, 1_700_000_000 + n))
+
+
+def test_weekly_counts_survive_a_play_stamped_in_the_future(spark, scratch):
+    from playstats.functions.columns import week_start
+    from playstats.operators.ranking import top_n_per_group
+
+    t = dt.datetime
+    # Made-up plays; the second row was stamped two weeks after it arrived.
+    first = [
+        ("u1", "a", t(2025, 3, 4, 9), 100, t(2025, 3, 4, 9, 5)),
+        ("u2", "b", t(2025, 3, 20, 9), 100, t(2025, 3, 4, 10)),
+        ("u3", "a", t(2025, 3, 4, 11), 100, t(2025, 3, 4, 11, 1)),
+    ]
+    second = [
+        ("u1", "c", t(2025, 3, 5, 8), 100, t(2025, 3, 5, 8, 2)),
+        ("u2", "c", t(2025, 3, 5, 9), 100, t(2025, 3, 5, 9, 2)),
+        ("u4", "a", t(2025, 3, 2, 9), 100, t(2025, 3, 5, 9, 3)),
+    ]
+    third = [
+        ("u1", "b", t(2025, 3, 20, 10), 100, t(2025, 3, 20, 10, 1)),
+        ("u5", "c", t(2025, 3, 12, 1), 100, t(2025, 3, 12, 1, 1)),
+    ]
+    landing, log, ckpt = (os.path.join(scratch, p) for p in ("landing", "log", "ckpt"))
+    _land_rows(landing, [first, second, third])
+    tracks = spark.createDataFrame([("a", "t", "x", "Pop", "Happy")], "song_id string, title string, artist string, genre string, mood string")
+    live.start_weekly_top_songs(live.read_play_stream(spark, landing), log, ckpt, available_now=True).awaitTermination()
+
+    plays = spark.createDataFrame(first + second + third, PLAYS_SCHEMA)
+    counted = plays.where(F.col("ingested_at") <= F.col("played_at") + F.expr("INTERVAL 48 HOURS"))
+    counts = counted.groupBy(week_start(F.col("played_at")).alias("week_start"), "song_id").count()
+    expected = top_n_per_group(
+        counts, ["week_start"], [F.col("count").desc(), F.col("song_id").asc()], 10, position="position"
+    )
+    got = live.weekly_top_songs_view(spark, log, tracks)
+    a = sorted((r["week_start"], r["song_id"], r["play_count"], r["position"]) for r in got.collect())
+    b = sorted((r["week_start"], r["song_id"], r["count"], r["position"]) for r in expected.collect())
+    assert a == b
+    assert ("c", 2) in {(r[1], r[2]) for r in a}
