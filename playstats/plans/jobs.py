@@ -327,3 +327,7 @@ def export_ingest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def combined_favorite_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = read_tables(spark, tables_dir)
     return partner.combined_favorite_genres(t.plays, t.tracks, read_csv_exports(spark, tables_dir))
+
+
+def combined_night_owls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return partner.combined_night_owls(read_plays(spark, tables_dir), read_csv_exports(spark, tables_dir))

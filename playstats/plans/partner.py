@@ -9,7 +9,8 @@ ingest (``sources.exports``):
 * ``partner_plays_enriched``: exported plays with the merged catalog's details;
 * ``export_ingest_report``: per exported file, how its lines were handled;
 * ``combined_favorite_genres``: favourite genres over the log and the
-  partner plays together.
+  partner plays together;
+* ``combined_night_owls``: night owls over the log and the partner plays.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from playstats.sources.exports import (
     parse_songs_metadata,
 )
 from playstats.operators.ranking import keep_top_ties
+from playstats.plans.segments import night_owls
 from playstats.sources.tables import TRACK_COLUMNS
 
 _DETAILS = ("title", "artist", "genre", "mood")
@@ -113,6 +115,17 @@ def combined_favorite_genres(plays: DataFrame, tracks: DataFrame, export_lines:
     return best.select("user_id", F.col("genre").alias("favorite_genre"), "play_count")
 
 
+def combined_night_owls(plays: DataFrame, export_lines: DataFrame, min_ratio: float = 0.3) -> DataFrame:
+    """Night owls over plays and partner plays together, highest ratio first.
+
+    Partner plays count like plays: a play with a time between 00:00:00 and
+    04:59:59 is a night play, one without a time counts in the total only.
+    """
+    partner_plays = parse_listening_logs(export_lines).select("user_id", "song_id", "played_at")
+    both = plays.select("user_id", "song_id", "played_at").unionByName(partner_plays)
+    return night_owls(both, min_ratio)
+
+
 MERGED_CATALOG_SQL = f"""
 WITH {export_lines_sql(r"exports/songs_metadata_.*\.csv")},
 exported AS (
@@ -171,3 +184,15 @@ counts AS (
 SELECT user_id, genre AS favorite_genre, play_count FROM counts
 QUALIFY play_count = max(play_count) OVER (PARTITION BY user_id)
 """
+
+COMBINED_NIGHT_OWLS_SQL = f"""
+WITH both_plays AS (
+  SELECT user_id, played_at FROM plays
+  UNION ALL SELECT user_id, played_at FROM ({INGEST_LISTENING_LOGS_SQL}))
+SELECT user_id, night_plays, total_plays, night_plays::DOUBLE / total_plays AS night_play_ratio
+FROM (SELECT user_id, (count(*) FILTER (WHERE hour(played_at) < 5))::BIGINT AS night_plays,
+             count(*)::BIGINT AS total_plays
+      FROM both_plays WHERE user_id IS NOT NULL GROUP BY user_id)
+WHERE night_plays::DOUBLE / total_plays > 0.3
+ORDER BY night_play_ratio DESC, user_id
+"""
