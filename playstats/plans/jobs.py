@@ -14,6 +14,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playstats.functions.columns import is_night, ratio
+from playstats.operators.catalog import enrich
 from playstats.operators.catalog import enrich_logs as _enrich_logs
 from playstats.operators.materialize import materialize
 from playstats.plans import partner, profiles, quality, recommend, segments, songs
@@ -157,11 +159,18 @@ def analysis_batch_run(spark: SparkSession, tables_dir: str, output_root: str |
     # Favourite genres and loyalty both start from plays per (listener, genre);
     # that pass over the log is made once and stored for both.
     genre_counts = materialize(profiles.attribute_counts(tables.plays, tables.tracks, "genre"))
+    # Night owls and the Sad-listener cohort both start from per-listener
+    # counts (night plays, Sad plays, all plays); one pass gives all three.
+    per_user = materialize(listener_counts(tables.plays, tables.tracks))
     shared = {
         "user_favorite_genres": lambda t: profiles.favorite_genres_from_counts(genre_counts),
         "genre_loyalty_scores": lambda t: segments.loyal_users_from_scores(
             materialize(segments.loyalty_scores_from_counts(genre_counts))
         ),
+        "night_owl_users": lambda t: segments.night_owls_from_counts(per_user),
+        "happy_recommendations": lambda t: recommend.recommend_songs(
+            t.plays, t.tracks, shares=per_user.select("user_id", "mood_plays", "total_plays", "share")
+        ),
     }
     counts = []
     for name in PUBLISHED:
@@ -171,6 +180,19 @@ def analysis_batch_run(spark: SparkSession, tables_dir: str, output_root: str |
     return spark.createDataFrame(counts, "output_name string, row_count bigint")
 
 
+def listener_counts(plays: DataFrame, tracks: DataFrame, mood: str = "Sad") -> DataFrame:
+    """Per non-NULL listener: night plays, plays of ``mood``, all plays and the mood share."""
+    played = enrich(
+        plays.where(F.col("user_id").isNotNull()).select("user_id", "song_id", "played_at"), tracks, ("mood",)
+    )
+    counts = played.groupBy("user_id").agg(
+        F.count_if(is_night(F.col("played_at"))).alias("night_plays"),
+        F.count_if(F.col("mood") == mood).alias("mood_plays"),
+        F.count("*").alias("total_plays"),
+    )
+    return counts.withColumn("share", ratio(F.col("mood_plays"), F.col("total_plays")))
+
+
 # --- the other analyses --------------------------------------------------------
 
 

@@ -51,7 +51,11 @@ def mood_listeners(
     """
     # One row per listener, used by the main tier and both fallbacks and their
     # emptiness tests; materialized so the log is aggregated only once.
-    shares = materialize(mood_shares_for(plays, tracks, mood))
+    return mood_listeners_from_shares(materialize(mood_shares_for(plays, tracks, mood)), min_share, fallback_n)
+
+
+def mood_listeners_from_shares(shares: DataFrame, min_share: float = 0.3, fallback_n: int = 3) -> DataFrame:
+    """``mood_listeners`` from per-listener ``mood_plays``, ``total_plays`` and ``share`` (best stored)."""
     above = shares.where(F.col("share") > F.lit(float(min_share))).select("user_id")
     highest = top_n(
         shares.where(F.col("mood_plays") > 0), [F.col("share").desc(), F.col("user_id").asc()], fallback_n
@@ -125,19 +129,26 @@ def recommend_songs(
     k: int = 3,
     cohort_fallback_n: int = 3,
     pool_fallback_n: int = 5,
+    shares: DataFrame | None = None,
 ) -> DataFrame:
     """Up to ``k`` unheard ``to_mood`` songs for each listener of ``from_mood`` songs.
 
     Per listener, the first tier that gives any song wins and is never topped
     up: the ``k`` lowest-id unheard pool songs; else the ``k`` lowest-id unheard
     catalog songs; else the ``k`` lowest-id catalog songs. Ids order as text.
+    ``shares`` may carry per-listener ``from_mood`` shares already computed
+    (see ``mood_listeners_from_shares``).
     """
     # The cohort and its history are each used several times below; they are
     # materialized once so that later steps read them instead of re-running
     # the tier decision. The numberings store their sorted rows themselves,
     # and each tier's picks (at most k rows per listener) are stored too, so
     # later tiers and the final union read them instead of re-planning them.
-    cohort = materialize(mood_listeners(plays, tracks, from_mood, min_share, cohort_fallback_n))
+    if shares is None:
+        cohort = mood_listeners(plays, tracks, from_mood, min_share, cohort_fallback_n)
+    else:
+        cohort = mood_listeners_from_shares(shares, min_share, cohort_fallback_n)
+    cohort = materialize(cohort)
     catalog = catalog_songs(tracks)
     heard = materialize(listening_history(plays, cohort))
 

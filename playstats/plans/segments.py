@@ -49,7 +49,21 @@ def night_owls(
     plays: DataFrame, min_ratio: float = 0.3, start_hour: int = NIGHT_START_HOUR, end_hour: int = NIGHT_END_HOUR
 ) -> DataFrame:
     """Listeners whose night ratio is strictly above ``min_ratio``, highest first."""
-    ratios = night_play_ratios(plays, start_hour, end_hour)
+    return night_owls_from_ratios(night_play_ratios(plays, start_hour, end_hour), min_ratio)
+
+
+def night_owls_from_counts(per_user: DataFrame, min_ratio: float = 0.3) -> DataFrame:
+    """``night_owls`` from per-listener ``night_plays`` and ``total_plays`` already counted."""
+    ratios = per_user.where(F.col("user_id").isNotNull() & (F.col("night_plays") > 0)).select(
+        "user_id",
+        F.col("night_plays").cast("long").alias("night_plays"),
+        F.col("total_plays").cast("long").alias("total_plays"),
+        ratio(F.col("night_plays"), F.col("total_plays")).alias("night_play_ratio"),
+    )
+    return night_owls_from_ratios(ratios, min_ratio)
+
+
+def night_owls_from_ratios(ratios: DataFrame, min_ratio: float = 0.3) -> DataFrame:
     return ratios.where(F.col("night_play_ratio") > F.lit(min_ratio)).orderBy(
         F.col("night_play_ratio").desc(), F.col("user_id").asc()
     )

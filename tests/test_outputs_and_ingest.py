@@ -8,7 +8,7 @@ import pytest
 
 from playstats.plans import jobs, segments
 from playstats.sources import exports
-from playstats.sources.csv_files import read_logs, read_songs, write_csv
+from playstats.sources.csv_files import read_csv, read_logs, read_songs, write_csv
 from playstats.sources.tables import CSV_EXPORTS_SCHEMA, PLAYS_SCHEMA, TRACKS_SCHEMA, read_tables
 from tests.oracle import duckdb_frame
 
@@ -49,7 +49,10 @@ def test_batch_run_is_repeatable_and_matches_each_analysis(spark, sf0001, scratc
     assert set(first) == set(jobs.PUBLISHED)
     tables = read_tables(spark, sf0001)
     for name, (analysis, single_file, _) in jobs.PUBLISHED.items():
-        assert first[name] == analysis(tables).count()
+        alone = analysis(tables)
+        assert first[name] == alone.count()
+        written = read_csv(spark, os.path.join(scratch, name), alone.schema)
+        assert sorted(map(str, written.collect())) == sorted(map(str, alone.collect()))
         parts = glob.glob(os.path.join(scratch, name, "part-*.csv"))
         if single_file:
             assert len(parts) == 1
