@@ -168,3 +168,31 @@ def test_every_export_line_is_accounted_for(spark, sf001):
         """,
     ).iloc[0]["n"]
     assert logs + songs + rejected + skipped == total
+
+
+def test_merged_catalog_precedence(spark):
+    from playstats.plans import partner
+
+    # Made-up catalog and export files.
+    tracks = spark.createDataFrame(
+        [("k1", "Known", "A", "Pop", "Happy"), ("k1", "Known", "A", "Pop", "Happy")], TRACKS_SCHEMA
+    )
+    lines = _lines(
+        spark,
+        {
+            "exports/songs_metadata_b.csv": [
+                "song_id,title,artist,genre,mood",
+                "k1,Other title,B,Rock,Sad",
+                "n1,Later copy,C,Jazz,Chill",
+            ],
+            "exports/songs_metadata_a.csv": [
+                "mood,genre,artist,title,song_id",
+                "Happy,Indie,D,First copy,n1",
+                "Sad,Metal,E,No id,",
+            ],
+        },
+    )
+    rows = {r["song_id"]: r for r in partner.merged_catalog(tracks, lines).collect()}
+    assert set(rows) == {"k1", "n1"}
+    assert (rows["k1"]["title"], rows["k1"]["source"]) == ("Known", "tracks")
+    assert (rows["n1"]["title"], rows["n1"]["genre"], rows["n1"]["source"]) == ("First copy", "Indie", "export")
