@@ -209,3 +209,22 @@ def test_repartitioning_does_not_change_results(plays, tracks):
 def test_plans_use_no_python_udfs(plays, tracks):
     plan = recommend.recommend_songs(plays, tracks)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_listening_profile_by_hand(plays, tracks):
+    got = {
+        r["user_id"]: (r["total_plays"], r["night_plays"], r["night_play_ratio"], r["sad_share"], r["happy_share"], r["loyalty_score"])
+        for r in profiles.listening_profile(plays, tracks).collect()
+    }
+    expected = {
+        "u1": (3, 2, 2 / 3, 2 / 3, 1 / 3, 2 / 3),
+        "u2": (2, 0, 0.0, 0.0, 1.0, 0.5),
+        "u3": (6, 0, 0.0, 2 / 6, 4 / 6, 2 / 6),
+        "u4": (3, 0, 0.0, 0.0, 1 / 3, 2 / 3),
+        "u5": (10, 3, 0.3, 0.3, 0.7, 0.7),
+        "u6": (3, 1, 1 / 3, 1 / 3, 2 / 3, 2 / 3),
+    }
+    assert set(got) == set(expected)
+    for user, values in expected.items():
+        assert got[user][:2] == values[:2], user
+        assert got[user][2:] == pytest.approx(values[2:]), user
