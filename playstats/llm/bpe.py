@@ -31,6 +31,7 @@ import re
 import struct
 import unicodedata
 from array import array
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -280,7 +281,7 @@ class Encoder:
     def _learn(self, runs: set[str]) -> None:
         """Find the ids of new runs: their pieces come from the lexicon or are merged."""
         pieces = {run: (run,) if run.isalpha() else _PIECES.findall(run) for run in runs}
-        ids = {piece: self._lexicon.get(piece.encode("utf-8", "surrogatepass")) for found in pieces.values() for piece in found}
+        ids = {piece: self._lexicon.get(piece.encode("utf-8", "surrogatepass")) for piece in set().union(*pieces.values())}
         unseen = [piece for piece, found in ids.items() if found is None]
         ids.update(zip(unseen, self._vocabulary.merge(unseen), strict=True))
         self._known.update((run, b"".join(map(ids.__getitem__, found))) for run, found in pieces.items())
@@ -299,11 +300,21 @@ class Encoder:
         return " ".join(map(self._vocabulary.strings.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
+def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts: Counter[str] = Counter()
+    for batch in batches:
+        for text in batch.column("text").to_pylist():
+            counts.update(normalized(text or "").split())
+    yield pa.RecordBatch.from_pydict({
+        "word": pa.array(counts.keys(), pa.string()), "count": pa.array(counts.values(), pa.int64())
+    })
+
+
 def frequent_words(docs: DataFrame, n: int = LEXICON_WORDS) -> list[str]:
-    """The ``n`` most frequent lower-cased words (runs of letters) of all texts; ties by code point."""
-    words = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
-    top = words.groupBy("word").count().where("count > 1 and length(word) between 1 and 100")
-    return [row.word for row in top.orderBy(F.desc("count"), "word").limit(n).collect()]
+    """The ``n`` most frequent runs without white space of all texts; ties by code point."""
+    words = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(_count_words, "word string, count long")
+    total = words.groupBy("word").agg(F.sum("count").alias("count")).where("count > 1 and length(word) <= 100")
+    return [row.word for row in total.orderBy(F.desc("count"), "word").limit(n).collect()]
 
 
 def _encode_batches(
@@ -332,7 +343,7 @@ def _encoded(docs: DataFrame, tokenizer: str, keep: list[str], digests: bool) ->
     with open(tokenizer, encoding="utf-8") as file:
         content = file.read()
     vocabulary = Vocabulary(content)
-    words = sorted({normalized(word) for word in frequent_words(docs)})
+    words = sorted({piece for run in frequent_words(docs) for piece in _PIECES.findall(run)})
     lexicon = compile_lexicon(dict(zip(words, vocabulary.merge(words), strict=True)))
     rows = docs.select(F.struct(*[docs[name] for name in keep]).alias("row"), F.col("text").cast("string").alias("text"))
     new = "n_tokens long, ids_sha256 string, decoded_sha256 string" if digests else "token_ids array<int>"
