@@ -264,7 +264,8 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon):
         self._vocabulary, self._lexicon = vocabulary, lexicon
         self._special = re.compile("(" + "|".join(map(re.escape, vocabulary.special)) + ")")
-        self._tokens = {token: struct.pack("<I", i) for token, i in vocabulary.special.items()}
+        # A leading space tells special tokens from runs that look like them once lower-cased.
+        self._tokens = {f" {token}": struct.pack("<I", i) for token, i in vocabulary.special.items()}
         self._known: dict[str, bytes] = {}
 
     def _split(self, text: str) -> list[str]:
@@ -272,7 +273,7 @@ class Encoder:
         runs = []
         for part in self._special.split(text):
             if part in self._vocabulary.special:
-                runs.append(part)
+                runs.append(f" {part}")
             else:
                 plain = normalized(part)
                 runs += filter(None, _SPACE.split(plain)) if _SEPARATORS.search(plain) else plain.split()
