@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playstats.sources.tables import PLAYS_SCHEMA, TRACKS_SCHEMA
@@ -30,6 +31,11 @@ CSV_OPTIONS = {
 }
 
 
+# A quoted title can hold a line break, so a file is read as a whole and never
+# split; files are kept to this many rows instead.
+ROWS_PER_FILE = 1_000_000
+
+
 def write_csv(
     df: DataFrame, path: str, single_file: bool = False, sort_by: Sequence[Column | str] | None = None
 ) -> None:
@@ -45,7 +51,8 @@ def write_csv(
             out = out.sortWithinPartitions(*sort_by)
     elif sort_by:
         out = out.orderBy(*sort_by)
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    most = 0 if single_file else ROWS_PER_FILE
+    out.write.mode("overwrite").options(**CSV_OPTIONS).option("maxRecordsPerFile", most).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -59,6 +66,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         spark.read.options(**CSV_OPTIONS)
         .option("enforceSchema", "false")
         .option("mode", "PERMISSIVE")
+        .option("multiLine", "true")
         .schema(schema)
         .csv(path)
     )
@@ -75,8 +83,27 @@ def read_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_logs(spark: SparkSession, path: str, infer_schema: bool = False) -> DataFrame:
-    """A play log written as headered CSV; declared types unless ``infer_schema``."""
-    return read_inferred(spark, path) if infer_schema else read_csv(spark, path, PLAYS_SCHEMA)
+    """A play log in headered CSV files; declared types unless ``infer_schema``.
+
+    Columns are found by their header names, in any order that the files share.
+    The play time may be called ``played_at`` or ``timestamp``. A log without
+    ``ingested_at`` gets NULL there, and so does a malformed time or duration.
+    """
+    if infer_schema:
+        return read_inferred(spark, path)
+    text = spark.read.options(**CSV_OPTIONS).option("enforceSchema", "false").option("multiLine", "true").csv(path)
+    found = {name.strip("\ufeff").lower(): F.col(f"`{name}`") for name in text.columns}
+    found.setdefault("played_at", found.get("timestamp"))
+
+    def value(field: T.StructField) -> Column:
+        column = found.get(field.name)
+        if column is None:
+            column = F.lit(None)
+        elif field.dataType == T.TimestampNTZType():
+            column = F.when(column.rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?$"), column)
+        return column.try_cast(field.dataType).alias(field.name)
+
+    return text.select(*[value(field) for field in PLAYS_SCHEMA])
 
 
 def read_songs(spark: SparkSession, path: str, infer_schema: bool = False) -> DataFrame:

@@ -68,9 +68,9 @@ def _reason(n_fields: int, extra_check: Column | None = None, extra_reason: str
     return reason
 
 
-def classify_listening_logs(lines: DataFrame) -> DataFrame:
+def classify_listening_logs(lines: DataFrame, file_pattern: str = LOG_FILES) -> DataFrame:
     """Every content line of the log files with its parsed play and a reject reason (NULL if accepted)."""
-    body = content_lines(lines, LOG_FILES)
+    body = content_lines(lines, file_pattern)
 
     def field(name: str) -> Column:
         return field_by_name(F.col("fields"), F.col("header"), name)
@@ -128,31 +128,30 @@ def rejected_export_lines(lines: DataFrame) -> DataFrame:
     return logs.unionByName(songs).select("file_name", "line_no", "line")
 
 
-def ingest(classified: DataFrame, columns: tuple[str, ...], out_dir: str) -> tuple[str, str]:
-    """Write accepted rows to ``out_dir/rows`` and rejects to ``out_dir/rejected`` (Parquet).
+def ingest(classified: DataFrame, columns: tuple[str, ...], out_dir: str) -> DataFrame:
+    """Write accepted rows to ``out_dir/rows`` and rejects to ``out_dir/rejected`` (Parquet); return the accepted.
 
     The classified lines are materialized once, so the lines are parsed a
-    single time for both outputs. Both folders are replaced as a whole.
+    single time for both outputs. Both folders are replaced as a whole, while
+    the returned rows come from the stored lines and outlive the next ingest.
     """
     done = materialize(classified)
-    rows_path, rejected_path = f"{out_dir}/rows", f"{out_dir}/rejected"
-    accepted(done, columns).write.mode("overwrite").parquet(rows_path)
-    rejected(done).write.mode("overwrite").parquet(rejected_path)
-    return rows_path, rejected_path
+    rows = accepted(done, columns)
+    rows.write.mode("overwrite").parquet(f"{out_dir}/rows")
+    rejected(done).write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    return rows
 
 
 def ingest_listening_logs_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse the exported log files, write plays and rejects, return the written plays."""
     target = out_dir or shared_dir(spark, "playstats-results", "ingest_listening_logs")
-    rows_path, _ = ingest(classify_listening_logs(read_csv_exports(spark, tables_dir)), LOG_ROW_COLUMNS, target)
-    return spark.read.parquet(rows_path)
+    return ingest(classify_listening_logs(read_csv_exports(spark, tables_dir)), LOG_ROW_COLUMNS, target)
 
 
 def ingest_songs_metadata_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse the exported catalog files, write songs and rejects, return the written songs."""
     target = out_dir or shared_dir(spark, "playstats-results", "ingest_songs_metadata")
-    rows_path, _ = ingest(classify_songs_metadata(read_csv_exports(spark, tables_dir)), SONG_ROW_COLUMNS, target)
-    return spark.read.parquet(rows_path)
+    return ingest(classify_songs_metadata(read_csv_exports(spark, tables_dir)), SONG_ROW_COLUMNS, target)
 
 
 def rejected_export_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:

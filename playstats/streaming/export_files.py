@@ -20,14 +20,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playstats.sources.exports import LOG_ROW_COLUMNS, accepted, classify_listening_logs, rejected
+from playstats.streaming.plays import ANY_AGE
 
+ANY_FILE = ""  # the stream has chosen its files by name already
 _BATCH = "batch_id"
 
 
 def read_export_files(
-    spark: SparkSession, landing_dir: str, file_glob: str = "listening_logs_*.csv", files_per_batch: int = 8
+    spark: SparkSession,
+    landing_dir: str,
+    file_glob: str = "listening_logs_*.csv",
+    files_per_batch: int = 8,
+    max_file_age: str = ANY_AGE,
 ) -> DataFrame:
-    """A stream of (file_name, content): one row per landed file, ``file_name`` relative to the landing folder."""
+    """A stream of (file_name, content): one row per landed file, ``file_name`` relative to the landing folder.
+
+    ``max_file_age`` is that of ``read_play_stream``: by default no file is too old.
+    A file whose name cannot be told from its path fails the query instead of being lost.
+    """
     root = landing_dir.split(":", 1)[1] if landing_dir.startswith("file:") else landing_dir
     root = root.rstrip("/")
     files = (
@@ -36,10 +46,14 @@ def read_export_files(
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", file_glob)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", max_file_age)
         .load(landing_dir)
     )
-    relative = F.regexp_extract(F.col("_metadata.file_path"), "^.*?\\Q" + root + "\\E/(.*)$", 1)
-    return files.select(relative.alias("file_name"), F.col("value").alias("content"))
+    # Paths are percent-encoded, where a plus sign stands for itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    relative = F.regexp_extract(path, "^.*?\\Q" + root + "\\E/(.*)$", 1)
+    name = F.when(relative != "", relative).otherwise(F.raise_error(F.concat(F.lit("not below the landing folder: "), path)))
+    return files.select(name.alias("file_name"), F.col("value").alias("content"))
 
 
 def file_lines(files: DataFrame) -> DataFrame:
@@ -58,7 +72,7 @@ class ExportBatchWriter:
         self.rejected_dir = rejected_dir.rstrip("/")
 
     def __call__(self, files: DataFrame, batch_id: int) -> None:
-        classified = classify_listening_logs(file_lines(files)).persist()
+        classified = classify_listening_logs(file_lines(files), ANY_FILE).persist()
         try:
             accepted(classified, LOG_ROW_COLUMNS).write.mode("overwrite").parquet(
                 f"{self.rows_dir}/{_BATCH}={batch_id}"

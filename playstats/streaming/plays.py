@@ -39,14 +39,24 @@ from playstats.sources.tables import PLAY_COLUMNS, PLAYS_SCHEMA
 
 WEEK_LATENESS = dt.timedelta(hours=48)
 HOUR_ACCEPTANCE = dt.timedelta(hours=2)
+ANY_AGE = "36500d"
 _BATCH = "batch_id"
 
 
-def read_play_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The play log as a stream of Parquet files landing in ``landing_dir`` (searched recursively)."""
+def read_play_stream(
+    spark: SparkSession, landing_dir: str, files_per_batch: int = 1, max_file_age: str = ANY_AGE
+) -> DataFrame:
+    """The play log as a stream of Parquet files landing in ``landing_dir`` (searched recursively).
+
+    Files modified more than ``max_file_age`` before the newest one seen are
+    skipped. By default none is, since files that are moved in keep their old
+    time. Spark remembers the files within that age, so set a limit for a
+    folder that is cleaned up.
+    """
     return (
         spark.readStream.schema(PLAYS_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", max_file_age)
         .option("recursiveFileLookup", "true")
         .parquet(landing_dir)
         .select(*PLAY_COLUMNS)
