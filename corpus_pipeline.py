@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from playstats.llm import bpe, exact_dedup, mixing, ngram_join, quality_rules
-from playstats.llm.storage import stored
+from playstats.llm.storage import free_shuffle_files, stored
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -54,4 +54,5 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, tables_dir))
+        free_shuffle_files(spark)
     return docs

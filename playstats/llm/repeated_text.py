@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playstats.llm.storage import stored
+from playstats.llm.storage import free_shuffle_files, stored
 from playstats.llm.suffix_sort import deep_shallow_sort
 from playstats.session import default_parallelism
 
@@ -217,10 +217,11 @@ def cut_repeated_text(docs: DataFrame) -> DataFrame:
     span = "place int, first int, last int"
     anchors = texts.mapInArrow(_anchors, f"anchor long, doc_id long, text_key long, {span}")
     repeated = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    by_text = (
+    by_text = stored(
         anchors.join(repeated, "anchor", "left_semi").groupBy("doc_id", "text_key")
         .agg(F.collect_set(F.struct("anchor", "place", "first", "last")).alias("anchors"))
     )
+    free_shuffle_files(docs.sparkSession)
 
     def with_texts(rows: DataFrame, how: str) -> DataFrame:
         same = texts["doc_id"].eqNullSafe(rows["doc_id"]) & (texts["text_key"] == rows["text_key"])
@@ -232,6 +233,7 @@ def cut_repeated_text(docs: DataFrame) -> DataFrame:
         .repartition(default_parallelism(docs.sparkSession), "anchor").sortWithinPartitions("anchor")
         .mapInArrow(_repeats, "doc_id long, text_key long, begin int, end int")
     )
+    free_shuffle_files(docs.sparkSession)
     covered = ranges.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("begin", "end")).alias("ranges"))
     return with_texts(covered, "left").mapInArrow(_cut, "doc_id long, spans array<struct<begin: int, end: int>>, kept binary")
 

@@ -8,6 +8,7 @@ Hadoop removes it when the application ends.
 
 from __future__ import annotations
 
+import gc
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,16 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(table)
 
 
+def free_shuffle_files(spark: SparkSession) -> None:
+    """Let Spark remove the shuffle files of finished steps now.
+
+    It does so once the driver has collected the steps as garbage, which can
+    take half an hour; until then, disks would hold the files of all steps.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def share_file(spark: SparkSession, content: bytes) -> str:
     """Give every executor a local copy of ``content``; tasks open it at ``SparkFiles.get(name)``."""
     path, files = _new_folder(spark)
