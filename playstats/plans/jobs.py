@@ -10,6 +10,7 @@ earlier output, and return the rows they wrote.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +19,20 @@ from playstats.functions.columns import is_night, ratio
 from playstats.operators.catalog import enrich
 from playstats.operators.catalog import enrich_logs as _enrich_logs
 from playstats.operators.materialize import materialize
-from playstats.plans import partner, profiles, quality, recommend, segments, songs
+from playstats.plans import listening_times, partner, play_log, profiles, quality, recommend, segments, songs, taste
 from playstats.session import shared_dir
 from playstats.sources.csv_files import write_csv
-from playstats.sources.tables import Tables, read_csv_exports, read_plays, read_tables, read_tracks
+from playstats.sources.exports import parse_listening_logs
+from playstats.sources.tables import (
+    TRACK_COLUMNS,
+    Tables,
+    read_csv_exports,
+    read_keyed_exports,
+    read_keyed_plays,
+    read_plays,
+    read_tables,
+    read_tracks,
+)
 
 RESULTS_FOLDER = "playstats-results"
 
@@ -180,6 +191,43 @@ def analysis_batch_run(spark: SparkSession, tables_dir: str, output_root: str |
     return spark.createDataFrame(counts, "output_name string, row_count bigint")
 
 
+def csv_analysis_run(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+    """The six published analyses over the exported CSV files alone, in one result.
+
+    Plays come from the exported log files, whose columns are found by header
+    name; songs from the catalog and the exported catalog files. Each analysis
+    is written as headered CSV, and its rows come back with the analysis' name,
+    the ids and genre they carry, and their main figure as ``value``.
+    """
+    root = output_root or shared_dir(spark, RESULTS_FOLDER, "csv-files")
+    lines = read_csv_exports(spark, tables_dir)
+    no_arrival = F.lit(None).cast("timestamp_ntz").alias("ingested_at")
+    plays = parse_listening_logs(lines).select("user_id", "song_id", "played_at", "duration_sec", no_arrival)
+    catalog = partner.merged_catalog(read_tracks(spark, tables_dir), lines)
+    tables = Tables(plays=materialize(plays), tracks=materialize(catalog.select(*TRACK_COLUMNS)))
+    figures = {
+        "user_favorite_genres": "play_count", "top_songs_this_week": "play_count",
+        "avg_listen_time_per_song": "avg_duration_sec", "genre_loyalty_scores": "loyalty_score",
+        "night_owl_users": "night_play_ratio",
+    }
+    results = []
+    for name in PUBLISHED:
+        rows = publish_tables(spark, tables, name, root)
+        genre = "favorite_genre" if "favorite_genre" in rows.columns else "genre"
+        columns = {"user_id": "user_id", "song_id": "song_id", "genre": genre, "value": figures.get(name)}
+        types = {"value": "double"}
+        results.append(
+            rows.select(
+                F.lit(name).alias("analysis"),
+                *[
+                    (F.col(c) if c in rows.columns else F.lit(None)).cast(types.get(column, "string")).alias(column)
+                    for column, c in columns.items()
+                ],
+            )
+        )
+    return reduce(DataFrame.unionByName, results)
+
+
 def listener_counts(plays: DataFrame, tracks: DataFrame, mood: str = "Sad") -> DataFrame:
     """Per non-NULL listener: night plays, plays of ``mood``, all plays and the mood share."""
     played = enrich(
@@ -353,3 +401,59 @@ def combined_favorite_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def combined_night_owls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return partner.combined_night_owls(read_plays(spark, tables_dir), read_csv_exports(spark, tables_dir))
+
+
+# --- one row per real play -------------------------------------------------------
+
+
+def clean_play_log(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+    """Write the clean log, partitioned by play date, and the rows set aside with a reason; return the clean log."""
+    root = result_dir(spark, "clean_play_log", output_root)
+    classified = play_log.classify_plays(read_plays(spark, tables_dir))
+    clean = materialize(play_log.merge_deliveries(classified))
+    # Ranges of time put a day in few tasks, and a busy day in several.
+    by_time = clean.withColumn("play_date", F.to_date("played_at")).repartitionByRange("played_at", "user_id")
+    by_time.write.mode("overwrite").partitionBy("play_date").parquet(f"{root}/plays")
+    unusable = classified.where(F.col("reason").isNotNull()).drop("repaired_id")
+    unusable.write.mode("overwrite").parquet(f"{root}/set_aside")
+    return clean
+
+
+def unified_play_log(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+    """Write and return one log of the keyed plays and exports, each play once."""
+    unified = materialize(
+        play_log.unified_plays(read_keyed_plays(spark, tables_dir), read_keyed_exports(spark, tables_dir))
+    )
+    unified.write.mode("overwrite").parquet(result_dir(spark, "unified_play_log", output_root))
+    return unified
+
+
+def partner_play_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return play_log.play_overlap(read_keyed_plays(spark, tables_dir), read_keyed_exports(spark, tables_dir))
+
+
+# --- when people listen, and to what ------------------------------------------------
+
+
+def listening_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listening_times.listening_sessions(read_plays(spark, tables_dir))
+
+
+def weekday_hour_listening(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listening_times.weekday_hour_listening(read_plays(spark, tables_dir))
+
+
+def listener_segments(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+    """The segment of each listener; each segment's size and mean profile are written as CSV."""
+    t = read_tables(spark, tables_dir)
+    segmented = materialize(taste.segment_listeners(materialize(taste.taste_profiles(t.plays, t.tracks))))
+    write_csv(taste.segment_summary(segmented), result_dir(spark, "listener_segments", output_root))
+    return segmented.select("user_id", "segment")
+
+
+def taste_recommendations(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+    """Ten unheard songs per listener; how many were played afterwards is written as CSV."""
+    t = read_tables(spark, tables_dir)
+    recommended, report = taste.taste_recommendations(t.plays, t.tracks)
+    write_csv(report, result_dir(spark, "taste_recommendations", output_root))
+    return recommended

@@ -1,8 +1,10 @@
-"""The three input tables and their declared schemas.
+"""The input tables and their declared schemas.
 
 ``plays`` is the listening log (one row per recorded play, no key),
 ``tracks`` the song catalog (one row per delivered catalog record, possibly
 repeated) and ``csv_exports`` the raw lines of CSV files exported by clients.
+``keyed_plays`` and ``keyed_exports`` hold the log's and the exports' records of
+plays that carry a key.
 Readers select the declared columns in declared order, so the Parquet scan
 only ever reads what an analysis uses.
 """
@@ -42,6 +44,10 @@ CSV_EXPORTS_SCHEMA = T.StructType(
     ]
 )
 
+_KEY = T.StructField("play_id", T.LongType())
+KEYED_PLAYS_SCHEMA = T.StructType([_KEY, *PLAYS_SCHEMA])
+KEYED_EXPORTS_SCHEMA = T.StructType([_KEY, *PLAYS_SCHEMA[:4], T.StructField("exported_at", T.TimestampNTZType())])
+
 PLAY_COLUMNS = tuple(PLAYS_SCHEMA.fieldNames())
 TRACK_COLUMNS = tuple(TRACKS_SCHEMA.fieldNames())
 
@@ -67,6 +73,14 @@ def read_csv_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read(spark, tables_dir, "csv_exports", CSV_EXPORTS_SCHEMA)
 
 
+def read_keyed_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _read(spark, tables_dir, "keyed_plays", KEYED_PLAYS_SCHEMA)
+
+
+def read_keyed_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _read(spark, tables_dir, "keyed_exports", KEYED_EXPORTS_SCHEMA)
+
+
 @dataclass(frozen=True)
 class Tables:
     """The play log and the catalog, read once and shared by several analyses."""

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("plays", "tracks", "csv_exports")
+TABLES = ("plays", "tracks", "csv_exports", "keyed_plays", "keyed_exports")
 
 
 def duckdb_frame(tables_dir: str, sql: str) -> pd.DataFrame:
