@@ -7,12 +7,17 @@ hundred times, so only suffixes at anchors are sorted:
 1. An anchor is the 32-byte string with the smallest hash inside a window of
    ``LENGTH`` bytes. It depends on the window alone, so equal windows have equal
    anchors at equal places. About one byte in 85 is an anchor.
-2. Only anchors that occur more than once can lie in a repeated window. Their
-   surroundings are brought together by anchor.
-3. There the text after the anchors, and the text before them read backwards,
-   is ordered by deep-shallow suffix sorting. Neighbours' common prefixes tell
-   for every window around an anchor whether an equal one exists.
-4. The repeated windows are cut from each text.
+2. The surroundings of an anchor are the text of all windows that have it. Where
+   equal surroundings occur twice, all their windows are repeated. They are
+   counted by hash, so thousands of copies of a passage never meet in one task.
+3. One text of each different surroundings is brought together by anchor. The
+   text after the anchors, and the text before them read backwards, is ordered
+   by deep-shallow suffix sorting. Neighbours' common prefixes tell for every
+   window around an anchor whether an equal one exists.
+4. An anchor at the edge of a widespread passage has as many surroundings as the
+   passage has neighbours. Beyond ``CROWD`` of them, windows are counted one by
+   one, by hash and over all tasks, instead of being sorted in one.
+5. The repeated windows are cut from each text.
 
 Matches never cross texts and are judged on the input, not on what is left.
 Defined results: null is the empty text; texts shorter than ``LENGTH`` bytes
@@ -22,10 +27,11 @@ lose nothing; repeated rows repeat each other; an empty table gives no rows.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playstats.llm.storage import free_shuffle_files, stored
@@ -33,6 +39,7 @@ from playstats.llm.suffix_sort import deep_shallow_sort
 from playstats.session import default_parallelism
 
 LENGTH = 200
+CROWD = 1_000
 _ANCHOR = 32
 _REACH = LENGTH - _ANCHOR  # how far before its anchor a window can start
 _CHUNK_BYTES = 1 << 20
@@ -55,8 +62,9 @@ def _anchor_hashes(data: np.ndarray) -> np.ndarray:
 
 
 def _find_anchors(texts: list[bytes]) -> tuple[np.ndarray, ...]:
-    """Text number, hash, place, and first and last window start of each anchor."""
-    data = np.frombuffer(b"".join(texts), np.uint8)
+    """Text number, hash, place, first and last window start, and hash of the surroundings of each anchor."""
+    joined = b"".join(texts)
+    data = np.frombuffer(joined, np.uint8)
     ends = np.cumsum([len(text) for text in texts])
     hashes = _anchor_hashes(data)
     lowest = hashes & np.uint64(0xFFFFFFFF00000000) | np.arange(len(hashes), dtype=np.uint64)
@@ -74,11 +82,18 @@ def _find_anchors(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     new = np.flatnonzero(np.diff(anchors, prepend=-1) | np.diff(owner, prepend=-1))
     last = np.append(new[1:], len(starts)) - 1
     begin = (ends - [len(text) for text in texts])[owner[new]]
-    return owner[new], hashes[anchors[new]].astype(np.int64), anchors[new] - begin, starts[new] - begin, starts[last] - begin
+    around = b"".join(
+        blake2b(joined[a : b + LENGTH], digest_size=8).digest()
+        for a, b in zip(starts[new].tolist(), starts[last].tolist(), strict=True)
+    )
+    return (
+        owner[new], hashes[anchors[new]].astype(np.int64), np.frombuffer(around, np.int64),
+        anchors[new] - begin, starts[new] - begin, starts[last] - begin,
+    )
 
 
 def _anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["anchor", "doc_id", "text_key", "place", "first", "last"]
+    names = ["anchor", "around_key", "doc_id", "text_key", "place", "first", "last"]
     for batch in batches:
         chunk, rows, size = [], [], 0
         texts = batch.column("text").to_pylist()
@@ -89,11 +104,11 @@ def _anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 rows.append(row)
                 size += len(data)
             if chunk and (size >= _CHUNK_BYTES or row == len(texts) - 1):
-                owner, hashes, place, first, last = _find_anchors(chunk)
+                owner, hashes, around, place, first, last = _find_anchors(chunk)
                 taken = pa.array(np.array(rows)[owner])
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(hashes), batch.column("doc_id").take(taken), batch.column("text_key").take(taken),
+                        pa.array(hashes), pa.array(around), batch.column("doc_id").take(taken), batch.column("text_key").take(taken),
                         *(pa.array(x.astype(np.int32)) for x in (place, first, last)),
                     ],
                     names,
@@ -103,7 +118,7 @@ def _anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _surroundings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The text of all windows around each anchor."""
-    names = ["anchor", "doc_id", "text_key", "place", "first", "last", "around"]
+    names = ["anchor", "crowded", "doc_id", "text_key", "place", "first", "last", "around"]
     for batch in batches:
         columns = (batch.column(name).to_pylist() for name in ("doc_id", "text_key", "text", "anchors"))
         rows = []
@@ -111,14 +126,14 @@ def _surroundings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             data = text.encode("utf-8", "surrogatepass")
             for a in anchors:
                 first, last = a["first"], a["last"]
-                rows.append((a["anchor"], doc_id, text_key, a["place"], first, last, data[first : last + LENGTH]))
+                rows.append((a["anchor"], a["crowded"], doc_id, text_key, a["place"], first, last, data[first : last + LENGTH]))
                 if len(rows) == _BLOCK:
                     yield _batch(rows, names)
                     rows = []
         yield _batch(rows, names)
 
 
-_TYPES = {"place": pa.int32(), "first": pa.int32(), "last": pa.int32(), "begin": pa.int32(), "end": pa.int32(), "around": pa.binary()}
+_TYPES = {"crowded": pa.bool_(), "place": pa.int32(), "first": pa.int32(), "last": pa.int32(), "begin": pa.int32(), "end": pa.int32(), "around": pa.binary()}
 
 
 def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
@@ -209,32 +224,71 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def cut_repeated_text(docs: DataFrame) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``spans`` (byte ranges that go) and ``kept`` (the bytes that stay)."""
+def cut_repeated_text(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
+    """Per row of ``docs``: ``doc_id``, ``spans`` (byte ranges that go) and ``kept`` (the bytes that stay).
+
+    Anchors with more than ``crowd`` different surroundings have their windows counted, not sorted.
+    """
+    spark = docs.sparkSession
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")
     ).withColumn("text_key", F.xxhash64("text"))
-    span = "place int, first int, last int"
-    anchors = texts.mapInArrow(_anchors, f"anchor long, doc_id long, text_key long, {span}")
-    repeated = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    by_text = stored(
-        anchors.join(repeated, "anchor", "left_semi").groupBy("doc_id", "text_key")
-        .agg(F.collect_set(F.struct("anchor", "place", "first", "last")).alias("anchors"))
-    )
-    free_shuffle_files(docs.sparkSession)
+    place, span = ["doc_id", "text_key", "place", "first", "last"], "place int, first int, last int"
+    anchors = texts.mapInArrow(_anchors, f"anchor long, around_key long, doc_id long, text_key long, {span}")
+    around = ["anchor", "around_key", (F.col("place") - F.col("first")).alias("before")]
 
     def with_texts(rows: DataFrame, how: str) -> DataFrame:
         same = texts["doc_id"].eqNullSafe(rows["doc_id"]) & (texts["text_key"] == rows["text_key"])
         return texts.join(rows, same, how).select(texts["doc_id"], texts["text_key"], "text", rows.columns[-1])
 
-    ranges = stored(
-        with_texts(by_text, "inner")
-        .mapInArrow(_surroundings, f"anchor long, doc_id long, text_key long, {span}, around binary")
-        .repartition(default_parallelism(docs.sparkSession), "anchor").sortWithinPartitions("anchor")
+    def ranges(rows: DataFrame, begin: Column, end: Column) -> DataFrame:
+        return rows.select("doc_id", "text_key", begin.cast("int").alias("begin"), end.cast("int").alias("end"))
+
+    surroundings = stored(
+        anchors.groupBy(*around).agg(F.count("*").alias("n"), F.min(F.struct(*place)).alias("one"))
+    )
+    copied = surroundings.where("n > 1").select("anchor", "around_key", "before")
+    whole = stored(
+        ranges(
+            anchors.select("*", around[-1]).join(copied, ["anchor", "around_key", "before"], "left_semi"),
+            F.col("first"), F.col("last") + LENGTH,
+        )
+    )
+    free_shuffle_files(spark)
+
+    several = surroundings.groupBy("anchor").agg(F.count("*").alias("different")).where("different > 1")
+    by_text = (
+        surroundings.join(several, "anchor").select("anchor", (F.col("different") > crowd).alias("crowded"), "one.*")
+        .groupBy("doc_id", "text_key")
+        .agg(F.collect_set(F.struct("anchor", "crowded", "place", "first", "last")).alias("anchors"))
+    )
+    compared = stored(
+        with_texts(by_text, "inner").mapInArrow(
+            _surroundings, f"anchor long, crowded boolean, doc_id long, text_key long, {span}, around binary"
+        )
+    )
+    free_shuffle_files(spark)
+    ordered = (
+        compared.where("not crowded").drop("crowded")
+        .repartition(default_parallelism(spark), "anchor").sortWithinPartitions("anchor")
         .mapInArrow(_repeats, "doc_id long, text_key long, begin int, end int")
     )
-    free_shuffle_files(docs.sparkSession)
-    covered = ranges.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("begin", "end")).alias("ranges"))
+    windows = compared.where("crowded").select(
+        "doc_id", "text_key", "first", "around", F.explode(F.sequence(F.lit(0), F.col("last") - F.col("first"))).alias("k")
+    ).withColumn("window", F.substring("around", F.col("k") + 1, F.lit(LENGTH)))
+    windows = windows.select(
+        "doc_id", "text_key", (F.col("first") + F.col("k")).alias("start"),
+        F.xxhash64("window").alias("window_key"), F.hash("window").alias("window_check"),
+    )
+    keys = ["window_key", "window_check"]
+    found_twice = windows.groupBy(*keys).agg(F.count("*").alias("n")).where("n > 1").select(*keys)
+    counted = ranges(windows.join(found_twice, keys, "left_semi"), F.col("start"), F.col("start") + LENGTH)
+    covered = (
+        whole.unionByName(ordered).unionByName(counted)
+        .groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("begin", "end")).alias("ranges"))
+    )
+    covered = stored(covered)
+    free_shuffle_files(spark)
     return with_texts(covered, "left").mapInArrow(_cut, "doc_id long, spans array<struct<begin: int, end: int>>, kept binary")
 
 

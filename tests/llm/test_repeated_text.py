@@ -32,7 +32,8 @@ def cut_by_comparing_all_windows(texts):
     return kept
 
 
-def test_cut_matches_comparing_all_windows(spark):
+@pytest.mark.parametrize("crowd", [3, repeated_text.CROWD])
+def test_cut_matches_comparing_all_windows(spark, crowd):
     rng = random.Random(5)
 
     def noise(n):
@@ -46,7 +47,7 @@ def test_cut_matches_comparing_all_windows(spark):
     rows = [(k, text, "clash") for k, text in enumerate(texts)] + [(0, texts[0], "again"), (None, noise(300), None)]
     rows += [(1000 + k, noise(20) + shared + noise(20), "many") for k in range(150)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, anchor string")
-    got = Counter((r.doc_id, bytes(r.kept)) for r in repeated_text.cut_repeated_text(docs).collect())
+    got = Counter((r.doc_id, bytes(r.kept)) for r in repeated_text.cut_repeated_text(docs, crowd).collect())
     assert got == Counter(zip([k for k, _, _ in rows], cut_by_comparing_all_windows([t for _, t, _ in rows]), strict=True))
 
 
@@ -62,7 +63,7 @@ def test_anchors_do_not_depend_on_what_surrounds_a_window(step):
     places = set()
     for _ in range(5):
         before = bytes(rng.randrange(97, 123) for _ in range(rng.randrange(300)))
-        _, _, place, first, last = repeated_text._find_anchors([before + window + before])
+        *_, place, first, last = repeated_text._find_anchors([before + window + before])
         start = len(before)
         places |= {int(p) - start for p, a, b in zip(place, first, last, strict=True) if a <= start <= b}
     assert len(places) == 1
