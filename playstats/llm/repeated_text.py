@@ -15,8 +15,9 @@ hundred times, so only suffixes at anchors are sorted:
    by deep-shallow suffix sorting. Neighbours' common prefixes tell for every
    window around an anchor whether an equal one exists.
 4. An anchor at the edge of a widespread passage has as many surroundings as the
-   passage has neighbours. Beyond ``CROWD`` of them, windows are counted one by
-   one, by hash and over all tasks, instead of being sorted in one.
+   passage has neighbours. Beyond ``CROWD`` of them, pieces of the surroundings
+   are counted by hash over all tasks instead of being sorted in one: first
+   pieces of sixteen windows, then the single windows of each different piece.
 5. The repeated windows are cut from each text.
 
 Matches never cross texts and are judged on the input, not on what is left.
@@ -40,6 +41,7 @@ from playstats.session import default_parallelism
 
 LENGTH = 200
 CROWD = 1_000
+_PIECE = 16  # windows
 _ANCHOR = 32
 _REACH = LENGTH - _ANCHOR  # how far before its anchor a window can start
 _CHUNK_BYTES = 1 << 20
@@ -224,10 +226,44 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _ranges(rows: DataFrame, begin: Column, end: Column) -> DataFrame:
+    return rows.select("doc_id", "text_key", begin.cast("int").alias("begin"), end.cast("int").alias("end"))
+
+
+def _count_pieces(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Byte ranges of the pieces that occur twice, and one of each different piece."""
+    keys = ["piece_key", "piece_check"]
+    keyed = pieces.withColumns({"piece_key": F.xxhash64("piece"), "piece_check": F.hash("piece")})
+    different = keyed.groupBy(*keys).agg(
+        F.count("*").alias("n"), F.min(F.struct("doc_id", "text_key", "start", "piece")).alias("one")
+    )
+    twice = keyed.withColumn("end", F.col("start") + F.octet_length("piece")).drop("piece").join(
+        different.where("n > 1").select(*keys), keys, "left_semi"
+    )
+    return _ranges(twice, F.col("start"), F.col("end")), different.select("one.*")
+
+
+def _repeats_in_crowds(compared: DataFrame) -> DataFrame:
+    """Byte ranges that repeated windows cover, for anchors with too many surroundings to sort."""
+    # Pieces are laid out from the anchor, so that equal text is cut at equal places.
+    block = F.explode(F.expr(f"sequence((place - last) div {_PIECE}, (place - first) div {_PIECE})"))
+    pieces = (
+        compared.withColumn("block", block)
+        .withColumn("start", F.greatest("first", F.expr(f"int(place - {_PIECE} * block - {_PIECE - 1})")))
+        .withColumn("stop", F.least("last", F.expr(f"int(place - {_PIECE} * block)")))
+        .select("doc_id", "text_key", "start", F.expr(f"substring(around, start - first + 1, stop - start + {LENGTH})").alias("piece"))
+    )
+    copied, different = _count_pieces(pieces)
+    windows = different.withColumn("k", F.explode(F.expr(f"sequence(0, octet_length(piece) - {LENGTH})"))).select(
+        "doc_id", "text_key", (F.col("start") + F.col("k")).alias("start"), F.expr(f"substring(piece, k + 1, {LENGTH})").alias("piece")
+    )
+    return copied.unionByName(_count_pieces(windows)[0])
+
+
 def cut_repeated_text(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``spans`` (byte ranges that go) and ``kept`` (the bytes that stay).
 
-    Anchors with more than ``crowd`` different surroundings have their windows counted, not sorted.
+    Anchors with more than ``crowd`` different surroundings have their surroundings counted in pieces, not sorted.
     """
     spark = docs.sparkSession
     texts = docs.select(
@@ -241,15 +277,12 @@ def cut_repeated_text(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
         same = texts["doc_id"].eqNullSafe(rows["doc_id"]) & (texts["text_key"] == rows["text_key"])
         return texts.join(rows, same, how).select(texts["doc_id"], texts["text_key"], "text", rows.columns[-1])
 
-    def ranges(rows: DataFrame, begin: Column, end: Column) -> DataFrame:
-        return rows.select("doc_id", "text_key", begin.cast("int").alias("begin"), end.cast("int").alias("end"))
-
     surroundings = stored(
         anchors.groupBy(*around).agg(F.count("*").alias("n"), F.min(F.struct(*place)).alias("one"))
     )
     copied = surroundings.where("n > 1").select("anchor", "around_key", "before")
     whole = stored(
-        ranges(
+        _ranges(
             anchors.select("*", around[-1]).join(copied, ["anchor", "around_key", "before"], "left_semi"),
             F.col("first"), F.col("last") + LENGTH,
         )
@@ -273,21 +306,10 @@ def cut_repeated_text(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
         .repartition(default_parallelism(spark), "anchor").sortWithinPartitions("anchor")
         .mapInArrow(_repeats, "doc_id long, text_key long, begin int, end int")
     )
-    windows = compared.where("crowded").select(
-        "doc_id", "text_key", "first", "around", F.explode(F.sequence(F.lit(0), F.col("last") - F.col("first"))).alias("k")
-    ).withColumn("window", F.substring("around", F.col("k") + 1, F.lit(LENGTH)))
-    windows = windows.select(
-        "doc_id", "text_key", (F.col("first") + F.col("k")).alias("start"),
-        F.xxhash64("window").alias("window_key"), F.hash("window").alias("window_check"),
-    )
-    keys = ["window_key", "window_check"]
-    found_twice = windows.groupBy(*keys).agg(F.count("*").alias("n")).where("n > 1").select(*keys)
-    counted = ranges(windows.join(found_twice, keys, "left_semi"), F.col("start"), F.col("start") + LENGTH)
-    covered = (
-        whole.unionByName(ordered).unionByName(counted)
+    covered = stored(
+        whole.unionByName(ordered).unionByName(_repeats_in_crowds(compared.where("crowded")))
         .groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("begin", "end")).alias("ranges"))
     )
-    covered = stored(covered)
     free_shuffle_files(spark)
     return with_texts(covered, "left").mapInArrow(_cut, "doc_id long, spans array<struct<begin: int, end: int>>, kept binary")
 
