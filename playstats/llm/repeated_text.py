@@ -28,7 +28,6 @@ lose nothing; repeated rows repeat each other; an empty table gives no rows.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -65,8 +64,7 @@ def _anchor_hashes(data: np.ndarray) -> np.ndarray:
 
 def _find_anchors(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     """Text number, hash, place, first and last window start, and hash of the surroundings of each anchor."""
-    joined = b"".join(texts)
-    data = np.frombuffer(joined, np.uint8)
+    data = np.frombuffer(b"".join(texts), np.uint8)
     ends = np.cumsum([len(text) for text in texts])
     hashes = _anchor_hashes(data)
     lowest = hashes & np.uint64(0xFFFFFFFF00000000) | np.arange(len(hashes), dtype=np.uint64)
@@ -84,12 +82,13 @@ def _find_anchors(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     new = np.flatnonzero(np.diff(anchors, prepend=-1) | np.diff(owner, prepend=-1))
     last = np.append(new[1:], len(starts)) - 1
     begin = (ends - [len(text) for text in texts])[owner[new]]
-    around = b"".join(
-        blake2b(joined[a : b + LENGTH], digest_size=8).digest()
-        for a, b in zip(starts[new].tolist(), starts[last].tolist(), strict=True)
-    )
+    # Hashes of 32 bytes side by side, the last one flush with the end, cover the surroundings.
+    around = (starts[last] - starts[new]).astype(np.uint64)
+    for step in range(0, LENGTH + _REACH, _ANCHOR):
+        places = np.minimum(starts[new] + step, starts[last] + LENGTH - _ANCHOR)
+        around = _mixed(around * np.uint64(0x9E3779B97F4A7C15) + hashes[places])
     return (
-        owner[new], hashes[anchors[new]].astype(np.int64), np.frombuffer(around, np.int64),
+        owner[new], hashes[anchors[new]].astype(np.int64), around.astype(np.int64),
         anchors[new] - begin, starts[new] - begin, starts[last] - begin,
     )
 
@@ -277,9 +276,8 @@ def cut_repeated_text(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
         same = texts["doc_id"].eqNullSafe(rows["doc_id"]) & (texts["text_key"] == rows["text_key"])
         return texts.join(rows, same, how).select(texts["doc_id"], texts["text_key"], "text", rows.columns[-1])
 
-    surroundings = stored(
-        anchors.groupBy(*around).agg(F.count("*").alias("n"), F.min(F.struct(*place)).alias("one"))
-    )
+    # All of ``first`` come from one row. Unlike a struct's minimum, they need no sorting.
+    surroundings = stored(anchors.groupBy(*around).agg(F.count("*").alias("n"), *[F.first(c).alias(c) for c in place]))
     copied = surroundings.where("n > 1").select("anchor", "around_key", "before")
     whole = stored(
         _ranges(
@@ -291,7 +289,7 @@ def cut_repeated_text(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
 
     several = surroundings.groupBy("anchor").agg(F.count("*").alias("different")).where("different > 1")
     by_text = (
-        surroundings.join(several, "anchor").select("anchor", (F.col("different") > crowd).alias("crowded"), "one.*")
+        surroundings.join(several, "anchor").select("anchor", (F.col("different") > crowd).alias("crowded"), *place)
         .groupBy("doc_id", "text_key")
         .agg(F.collect_set(F.struct("anchor", "crowded", "place", "first", "last")).alias("anchors"))
     )
