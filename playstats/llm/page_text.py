@@ -37,7 +37,7 @@ LEAST_BLOCKS = 20  # fewer say nothing about a template
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[/!?][^>]*>""", re.DOTALL
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _RAW = frozenset("script style textarea title noscript iframe template xmp".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _BLOCKS = frozenset(
@@ -49,11 +49,19 @@ _NEVER_MAIN = frozenset(
     "head script style textarea title noscript iframe template xmp nav footer aside form menu button select dialog"
     " svg object canvas".split()
 )
+# Whole names of classes and roles: a part of a name may just as well speak of the layout or the topic.
 _NEVER_MAIN_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments contentinfo cookie cookies"
     " disqus footer menu nav navbar navigation newsletter notice popup promo related share sharing sidebar social"
-    " sponsor sponsored subscribe widget".split()
+    " sponsor sponsored subscribe widget"
+    " ad-banner ad-container ad-slot ad-unit ad-wrapper adsbygoogle comment-form comment-list comment-respond"
+    " comments-area comments-section commentlist cookie-banner cookie-bar cookie-consent cookie-notice main-menu"
+    " main-nav main-navigation nav-links nav-menu newsletter-signup page-footer post-navigation related-articles"
+    " related-posts share-buttons sidebar-left sidebar-right site-footer site-navigation social-icons social-links"
+    " social-media social-share widget-area".split()
 )
+_NEVER_MAIN_IDS = frozenset(("comments",))  # other ids are anchors, named after the topic of their section
+_ANY_NAME = frozenset("html body main article h1 h2 h3 h4 h5 h6".split())  # hold main text whatever they are called
 _MAIN = frozenset(("article", "main"))
 # An opening tag on the left also closes an open element on the right.
 _CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th")}
@@ -108,9 +116,11 @@ def page_blocks(page: str) -> list[tuple[str, str]]:
             end = re.compile(f"</{tag}", re.IGNORECASE).search(page, at)
             at = end.start() if end else len(page)
         _, branch, dropped, main = stack[-1]
-        names = sorted({name for groups in _NAMES.findall(found[3]) for name in "".join(groups).lower().split()})
-        parts = {part for name in names for part in re.split(r"[-_]", name)}
-        never = tag in _NEVER_MAIN or tag == "header" and not main or not parts.isdisjoint(_NEVER_MAIN_NAMES)
+        named = {(kind.lower() == "id", name) for kind, *value in _NAMES.findall(found[3]) for name in "".join(value).lower().split()}
+        names = sorted({name for _, name in named})
+        never = tag in _NEVER_MAIN or tag == "header" and not main or tag not in _ANY_NAME and any(
+            name in (_NEVER_MAIN_IDS if is_id else _NEVER_MAIN_NAMES) for is_id, name in named
+        )
         if tag in _BLOCKS:
             branch = "/".join((branch, ".".join((tag, *names))))
         stack.append((tag, branch, dropped or never, main or tag in _MAIN or "main" in names))

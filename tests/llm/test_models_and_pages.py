@@ -60,6 +60,9 @@ def test_scores_without_labels_and_of_odd_texts(spark, tables):
     ("<p>plain <b>bold</b>text<script>if (a</p>b) x</script><div class='side ad'>buy</div><p>next", "plain boldtext\nnext"),
     ("<main><div id=comments><p>me too</div><ul><li>a<li>b</ul></main>", "a\nb"),
     ("<!-- <p>no</p> --><p title='a > b'>yes &lt;tag&gt; &#233;</p>", "yes <tag> é"),
+    ("<body class='has-sidebar comments-open ad'><p>all of it</p><div class='site-footer'>end</div></body>", "all of it"),
+    ("<article class='post related'><h2 id='social-impact' class=social>Impact</h2><section id='related-work'><p>others</section></article>", "Impact\nothers"),
+    ("<div id=share class='share-price menu_of_the_day' data-role=menu>12 euros</div><div role=navigation>home</div>", "12 euros"),
     ("no markup at all", "no markup at all"), ("<p>unclosed <a href='x", "unclosed <a href='x"), ("", ""),
 ])
 def test_blocks_of_a_page(page, text):
