@@ -2,19 +2,19 @@
 
 Every page is parsed once into blocks of text. A block knows its branch: the
 elements above it with their classes, which is the same on all pages made from
-one template. The pages of a host are merged by branch, and each branch gets an
-importance from two entropies over the site: how much its text differs from
-page to page, and how much its presentation does (how many such blocks a page
-has). A slogan or notice that every page repeats has an importance near 0 and
-is removed from each page; paragraphs of articles are near 1.
-
-Entropy cannot tell an advert that changes with every page from an article, so
-elements that are never main text by their meaning (navigation, footers, forms,
-scripts and the like, or a class that says so) are dropped while parsing, and
-where a page marks an article or main part, only that counts.
-
-Defined results: null and empty pages give an empty text; a page whose branches
-all have low importance keeps them; a null url belongs to a site of its own;
+one template. The pages of a host are merged by branch, and every text of a
+branch is judged by the share of the site's pages that repeat it there, which
+does not depend on the size of the site. Equal pages count once. A slogan or
+notice that most pages repeat is removed from each page. A repeated section
+heading stays where text of the page's own follows it in the same element.
+
+Repetition cannot tell an advert that changes with every page from an article,
+so elements that are never main text by their meaning (navigation, footers,
+forms, scripts and the like, or a class that says so) are dropped while parsing.
+Where a page marks an article or main part, all of that counts and only that.
+
+Defined results: null and empty pages give an empty text; a page that only
+repeats what others say keeps it; a null url belongs to a site of its own;
 repeated rows are extracted separately; an empty table gives no rows.
 """
 
@@ -22,8 +22,9 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
 from collections.abc import Iterable, Iterator
+from hashlib import blake2b
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +32,8 @@ from pyspark.sql import functions as F
 
 from playstats.llm.storage import stored
 
-LEAST_IMPORTANCE = 0.3
-LEAST_BLOCKS = 20  # fewer say nothing about a template
+TEMPLATE_SHARE = 0.5  # of a site's pages; what more of them repeat is the template's
+LEAST_PAGES = 20  # fewer say nothing about a template
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[/!?][^>]*>""", re.DOTALL
@@ -63,22 +64,34 @@ _NEVER_MAIN_NAMES = frozenset(
 _NEVER_MAIN_IDS = frozenset(("comments",))  # other ids are anchors, named after the topic of their section
 _ANY_NAME = frozenset("html body main article h1 h2 h3 h4 h5 h6".split())  # hold main text whatever they are called
 _MAIN = frozenset(("article", "main"))
+_SECTION_HEADINGS = {"h2": 2, "h3": 3, "h4": 4, "h5": 5, "h6": 6}  # an h1 that most pages share is the site's name
 # An opening tag on the left also closes an open element on the right.
 _CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th")}
 
 
-def page_blocks(page: str) -> list[tuple[str, str]]:
-    """The blocks of text of a page that may be main text, each with its branch."""
-    blocks: list[tuple[str, str, bool]] = []
+class Block(NamedTuple):
+    branch: str
+    text: str
+    main: bool  # below a marked article or main part
+    level: int  # of a heading, else 0
+    parent: int  # a heading's parent element
+
+
+def _parsed(page: str) -> tuple[list[Block], list[int]]:
+    """All blocks that are not dropped, and how many of the following ones each heads."""
+    blocks: list[Block] = []
+    ends: dict[int, int] = {}  # number of blocks when an element ended
     texts: list[str] = []
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # tag, branch, dropped, main
+    stack: list[tuple[str, str, bool, bool, int]] = [("", "", False, False, 0)]  # tag, branch, dropped, main, start
 
     def end_block() -> None:
-        _, branch, dropped, main = stack[-1]
+        _, branch, dropped, main, _ = stack[-1]
         text = "" if dropped else " ".join(html.unescape("".join(texts)).split())
         if text:
             # Inline elements don't tell branches apart.
-            blocks.append((branch, text, main))
+            heading = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] in _BLOCKS), 0)
+            level = 1 if stack[heading][0] == "h1" else _SECTION_HEADINGS.get(stack[heading][0], 0)
+            blocks.append(Block(branch, text, main, level, stack[heading - 1][4] if level else 0))
         texts.clear()
 
     def close(tag: str, stop: frozenset[str] = frozenset()) -> None:
@@ -86,6 +99,7 @@ def page_blocks(page: str) -> list[tuple[str, str]]:
             if stack[depth][0] == tag:
                 if any(entry[0] in _BLOCKS for entry in stack[depth:]):
                     end_block()
+                ends.update((entry[4], len(blocks)) for entry in stack[depth:])
                 del stack[depth:]
                 return
             if stack[depth][0] in stop:
@@ -115,7 +129,7 @@ def page_blocks(page: str) -> list[tuple[str, str]]:
         if tag in _RAW:
             end = re.compile(f"</{tag}", re.IGNORECASE).search(page, at)
             at = end.start() if end else len(page)
-        _, branch, dropped, main = stack[-1]
+        _, branch, dropped, main, _ = stack[-1]
         named = {(kind.lower() == "id", name) for kind, *value in _NAMES.findall(found[3]) for name in "".join(value).lower().split()}
         names = sorted({name for _, name in named})
         never = tag in _NEVER_MAIN or tag == "header" and not main or tag not in _ANY_NAME and any(
@@ -123,40 +137,60 @@ def page_blocks(page: str) -> list[tuple[str, str]]:
         )
         if tag in _BLOCKS:
             branch = "/".join((branch, ".".join((tag, *names))))
-        stack.append((tag, branch, dropped or never, main or tag in _MAIN or "main" in names))
+        stack.append((tag, branch, dropped or never, main or tag in _MAIN or "main" in names, found.start()))
     if not stack[-1][2]:
         texts.append(page[at:])
     end_block()
-    marked = any(main for _, _, main in blocks)
-    return [(branch, text) for branch, text, main in blocks if main or not marked]
+    headed = []
+    for k, block in enumerate(blocks):
+        end = k + 1
+        if block.level > 1:
+            while end < ends.get(block.parent, len(blocks)) and not 0 < blocks[end].level <= block.level:
+                end += 1
+        headed.append(end - k - 1)
+    return blocks, headed
+
+
+def page_blocks(page: str) -> list[tuple[str, str]]:
+    """The blocks of text of a page that may be main text, each with its branch."""
+    blocks, _ = _parsed(page)
+    marked = any(block.main for block in blocks)
+    return [(block.branch, block.text) for block in blocks if block.main or not marked]
+
+
+def _key(block: Block) -> int:
+    """A hash of the text and its branch."""
+    return int.from_bytes(blake2b(f"{block.branch}\n{block.text}".encode(), digest_size=8).digest(), "big", signed=True)
 
 
 def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    block = pa.struct([("branch", pa.string()), ("text", pa.string()), ("alike", pa.int32())])
+    kind = pa.struct([("text", pa.string()), ("headed", pa.int32())])
     for batch in batches:
-        pages = []
+        pages, keys, marks = [], [], []
         for page in batch.column("html").to_pylist():
-            found = page_blocks(page or "")
-            alike = Counter(branch for branch, _ in found)
-            pages.append([{"branch": branch, "text": text, "alike": alike[branch]} for branch, text in found])
-        yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("site"), pa.array(pages, pa.list_(block))], ["row", "site", "blocks"])
-
-
-def _entropy(n: str) -> F.Column:
-    """Entropy of a distribution given by its counts, over the most that so many blocks can have."""
-    total = F.sum(n)
-    return F.when(total > 1, (F.log(total) - F.sum(F.col(n) * F.log(n)) / total) / F.log(total)).otherwise(F.lit(1.0))
-
-
-def style_tree(parsed: DataFrame) -> DataFrame:
-    """``site, branch, n_blocks, importance`` over all pages of each site."""
-    blocks = parsed.select("site", F.explode("blocks").alias("b"))
-    texts = blocks.groupBy("site", "b.branch", F.xxhash64("b.text").alias("text")).agg(F.count("*").alias("n"))
-    looks = blocks.groupBy("site", "b.branch", "b.alike").agg(F.count("*").alias("n"))
-    content = texts.groupBy("site", "branch").agg(F.sum("n").alias("n_blocks"), _entropy("n").alias("content"))
-    presentation = looks.groupBy("site", "branch").agg(_entropy("n").alias("presentation"))
-    return content.join(presentation, ["site", "branch"]).select(
-        "site", "branch", "n_blocks", (1 - (1 - F.col("content")) * (1 - F.col("presentation"))).alias("importance")
+            blocks, headed = _parsed(page or "")
+            marks.append(any(block.main for block in blocks))
+            keys.append([_key(block) for block in blocks])
+            pages.append([
+                {"text": block.text, "headed": n} for block, n in zip(blocks, headed, strict=True) if block.main or not marks[-1]
+            ])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("row"), batch.column("site"), pa.array(marks, pa.bool_()), pa.array(keys, pa.list_(pa.int64())), pa.array(pages, pa.list_(kind))],
+            ["row", "site", "marked", "keys", "blocks"],
+        )
+
+
+def template_texts(parsed: DataFrame) -> DataFrame:
+    """``site, template``: the keys of what most of a site's different pages repeat.
+
+    A page of average length bounds their number, however large the site is.
+    """
+    pages = parsed.select("site", "keys").distinct()
+    sizes = pages.groupBy("site").agg(F.count("*").alias("n_pages"))
+    texts = pages.select("site", F.explode(F.array_distinct("keys")).alias("key")).groupBy("site", "key").agg(F.count("*").alias("n"))
+    return (
+        texts.where(F.col("n") >= LEAST_PAGES).join(sizes, "site").where(F.col("n") > TEMPLATE_SHARE * F.col("n_pages"))
+        .groupBy("site").agg(F.collect_set("key").alias("template"))
     )
 
 
@@ -167,16 +201,15 @@ def main_text(pages: DataFrame) -> DataFrame:
         F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[^:/?#]+://([^/?#]*)", 1)).alias("site"),
         "html",
     )
-    block = "array<struct<branch: string, text: string, alike: int>>"
-    parsed = stored(rows.mapInArrow(_parse, f"row {rows.schema['row'].dataType.simpleString()}, site string, blocks {block}"))
-    # One row per site: the branches of its templates that say the same everywhere.
-    dull = stored(
-        style_tree(parsed).where((F.col("n_blocks") >= LEAST_BLOCKS) & (F.col("importance") < LEAST_IMPORTANCE))
-        .groupBy("site").agg(F.collect_set("branch").alias("dull"))
+    columns = "site string, marked boolean, keys array<bigint>, blocks array<struct<text: string, headed: int>>"
+    parsed = stored(rows.mapInArrow(_parse, f"row {rows.schema['row'].dataType.simpleString()}, {columns}"))
+    # A block stays if it, or one that it heads, is not the template's.
+    kept = F.expr(
+        "filter(blocks, (b, i) -> marked or template is null"
+        " or exists(slice(keys, i + 1, b.headed + 1), key -> not array_contains(template, key)))"
     )
-    kept = F.expr("filter(blocks, b -> not array_contains(coalesce(dull, array()), b.branch))")
     return (
-        parsed.join(dull, "site", "left")
+        parsed.join(stored(template_texts(parsed)), "site", "left")
         .select("row", "blocks", kept.alias("kept"))
         .select("row.*", F.array_join(F.when(F.size("kept") > 0, F.col("kept.text")).otherwise(F.col("blocks.text")), "\n").alias("main_text"))
     )

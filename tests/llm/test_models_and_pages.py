@@ -76,3 +76,28 @@ def test_template_branches_are_removed_site_by_site(spark):
     found = {r.page_id: r.main_text for r in page_text.main_text(docs).collect()}
     assert found == {k: f"Story {k}" for k in range(40)} | {100: "Welcome!", 101: "", 102: "Welcome!"}
     assert page_text.main_text(docs.limit(0)).count() == 0
+
+
+def texts_of(spark, pages):
+    """Main texts of one site's pages, made up for the test."""
+    docs = spark.createDataFrame([(k, f"http://a.org/{k}", page) for k, page in enumerate(pages)], "page_id long, url string, html string")
+    return [r.main_text for r in page_text.main_text(docs).orderBy("page_id").collect()]
+
+
+@pytest.mark.parametrize("n", [5, 400])
+def test_shared_headings_stay_on_sites_of_any_size(spark, n):
+    recipe = "<h1>Soup {0}</h1><h2>Ingredients</h2><p>{0} onions</p><h2>Method</h2><p>Cook {0} hours</p>"
+    whole = "Soup {0}\nIngredients\n{0} onions\nMethod\nCook {0} hours"
+    for page in (f"<article>{recipe}</article>", f"<div>{recipe}</div>"):
+        assert texts_of(spark, [page.format(k) for k in range(n)]) == [whole.format(k) for k in range(n)]
+
+
+def test_copies_of_a_page_are_no_template(spark):
+    page = "<div><h1>Title {0}</h1><p>Story {0}</p></div>"
+    pages = [page.format(k) for k in [0] * 300 + list(range(1, 30))] + ["<div><h1>Title 0</h1><p>Sequel</p></div>"]
+    assert texts_of(spark, pages)[299:] == [f"Title {k}\nStory {k}" for k in range(30)] + ["Title 0\nSequel"]
+
+
+def test_headings_of_repeated_text_go_with_it(spark):
+    page = "<div><h2>About us</h2><p>We cook.</p></div><div><h1>Our site</h1><h2>News</h2><p>Story {0}</p></div>"
+    assert texts_of(spark, [page.format(k) for k in range(40)]) == [f"News\nStory {k}" for k in range(40)]
