@@ -1,8 +1,8 @@
 """Main text of web pages, with a style tree merged from all pages of a site.
 
 Every page is parsed once into blocks of text. A block knows its branch: the
-elements above it with their classes, which is the same on all pages made from
-one template. The pages of a host are merged by branch, and every text of a
+elements above it by tag, without ids and classes, which templates often number
+or name after the page's topic. The pages of a host are merged by branch, and every text of a
 branch is judged by the share of the site's pages that repeat it there, which
 does not depend on the size of the site. Equal pages count once. A slogan or
 notice that most pages repeat is removed from each page. A repeated section
@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from playstats.llm.storage import stored
 
 TEMPLATE_SHARE = 0.5  # of a site's pages; what more of them repeat is the template's
-LEAST_PAGES = 20  # fewer say nothing about a template
+LEAST_PAGES = 5  # fewer may be an article and the lists that show it too
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[/!?][^>]*>""", re.DOTALL
@@ -131,13 +131,12 @@ def _parsed(page: str) -> tuple[list[Block], list[int]]:
             at = end.start() if end else len(page)
         _, branch, dropped, main, _ = stack[-1]
         named = {(kind.lower() == "id", name) for kind, *value in _NAMES.findall(found[3]) for name in "".join(value).lower().split()}
-        names = sorted({name for _, name in named})
         never = tag in _NEVER_MAIN or tag == "header" and not main or tag not in _ANY_NAME and any(
             name in (_NEVER_MAIN_IDS if is_id else _NEVER_MAIN_NAMES) for is_id, name in named
         )
         if tag in _BLOCKS:
-            branch = "/".join((branch, ".".join((tag, *names))))
-        stack.append((tag, branch, dropped or never, main or tag in _MAIN or "main" in names, found.start()))
+            branch = f"{branch}/{tag}"
+        stack.append((tag, branch, dropped or never, main or tag in _MAIN or any(name == "main" for _, name in named), found.start()))
     if not stack[-1][2]:
         texts.append(page[at:])
     end_block()

@@ -101,3 +101,9 @@ def test_copies_of_a_page_are_no_template(spark):
 def test_headings_of_repeated_text_go_with_it(spark):
     page = "<div><h2>About us</h2><p>We cook.</p></div><div><h1>Our site</h1><h2>News</h2><p>Story {0}</p></div>"
     assert texts_of(spark, [page.format(k) for k in range(40)]) == [f"News\nStory {k}" for k in range(40)]
+
+
+@pytest.mark.parametrize("n", [6, 60])
+def test_notices_of_numbered_pages_are_removed(spark, n):
+    page = "<body class='postid-{0} topic-{0}'><div id=post-{0}><p>We never close!</p><p>Story {0}</p></div></body>"
+    assert texts_of(spark, [page.format(k) for k in range(n)]) == [f"Story {k}" for k in range(n)]
