@@ -9,8 +9,9 @@ stay linked across documents. E-mail addresses and labelled credentials have no
 such range of values; a keyed hash takes their place.
 
 All expressions are Spark SQL and work within one row: nothing is shuffled, and
-no list of values is kept. Patterns are bounded, so very long texts and words
-take time in proportion to their length.
+no list of values is kept. Patterns never go back over more than a bounded
+number of characters, so very long texts and words take time in proportion to
+their length.
 
 Defined results: a null text stays null, a text without personal data stays as
 it is, numbers that fail their check stay, repeated rows get equal texts, an
@@ -152,7 +153,7 @@ def _email(key: str, found: Column) -> Column:
 
 def _credential(key: str, found: Column) -> Column:
     """The label stays; the value becomes hexadecimal digits of the same length."""
-    value = F.regexp_extract(found, r"[\w+/.-]+$", 0)
+    value = F.regexp_extract(found, r"^[^=:]*+[=:]\s*+[\"']?+(.*)$", 1)
     digest = F.sha2(F.concat_ws("/", F.lit(key), F.lit("credential"), value), 512)
     return F.concat(F.left(found, F.length(found) - F.length(value)), F.rpad(F.lit(""), F.length(value), digest))
 
@@ -167,6 +168,7 @@ class Kind:
 
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_IS = r"[\"']?\s{0,3}[=:]\s{0,3}[\"']?"
 
 # A candidate never starts inside a word or number. Where two kinds fit, the earlier one is taken.
 KINDS = (
@@ -177,8 +179,15 @@ KINDS = (
     ),
     Kind(
         "credential",
-        r"(?i:token|secret|password|passwd|api[_ -]?key|access[_ -]?key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?"
-        r"(?=[\w+/.-]{0,200}\d)(?:[\w+/-]|\.(?=\w)){16,200}+(?![\w+/-])",
+        rf"(?i:token|secret|api[_ -]?key|access[_ -]?key){_IS}"
+        r"(?=[\w+/.-]{0,200}\d|[\w+/.-]{200})(?:[\w+/-]|\.(?=[\w+/-])){16,}+",
+        _credential,
+    ),
+    # People choose passwords, so short ones count. One of letters only must be in quotes: "password: required" is none.
+    Kind(
+        "credential",
+        rf"(?i:password|passwd){_IS}(?:(?<=[\"'])|(?=[^\s\"'<>]{{0,200}}[\d@#$%^&]|[^\s\"'<>]{{200}}))"
+        r"(?:[^\s\"'<>.,;:)]|[.,;:)]++(?=[^\s\"'<>])){4,}+",
         _credential,
     ),
     Kind("ipv4", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)", _ipv4),

@@ -16,11 +16,12 @@ CHANGED = {
     "ipv4": ["192.0.2.17", "8.8.4.4"],
     "date": ["1985-03-14", "14.03.1985", "14/03/1985"],
     "social security": ["123-45-6789", "899-99-9999"],
-    "credential": ["token = b44e15e09fd311c3cf3163b66d5a9875b883d8ce", 'secret="made.up-8831/value', "API_KEY: 9233A8ECF7C5B09FE594"],
+    "credential": ["token = b44e15e09fd311c3cf3163b66d5a9875b883d8ce", 'secret="made.up-8831/value', "API_KEY: 9233A8ECF7C5B09FE594",
+                   "password: Summer2024", "passwd=Tr0ub4dor&3", 'password": "open.sesame'],
 }
 UNCHANGED = [
     "4111111111111112", "1985-02-30", "1785-03-14", "256.1.1.1", "1.2.3.4.5", "666-45-6789", "CC BY-NC 4.0",
-    "x4111111111111111", "41111111111111111111111", "me@home", "token of 12 words", "in 2020, 1,000,000 of 3.14",
+    "x4111111111111111", "41111111111111111111111", "me@home", "token of 12 words", "password: required", "in 2020, 1,000,000 of 3.14",
 ]
 
 
@@ -58,6 +59,18 @@ def test_what_fails_its_check_stays(spark):
         assert (new.text, new.pseudonyms) == (text, [])
 
 
+@pytest.mark.parametrize(("label", "length"), [("password", 8), ("password", 5000), ("token", 201), ("token", 5000), ("token", 300_000)])
+def test_credentials_of_any_length(spark, label, length):
+    value = ("made4Up.-_" * length)[: length - 1] + "x"  # made up for the test
+    [new] = rewrite(spark, [f"{label} = {value}. Next"])
+    assert re.fullmatch(rf"{label} = [0-9a-f]+\. Next", new.text) and len(new.text) == len(f"{label} = {value}. Next")
+
+
+def test_repeated_labels_take_little_time(spark):
+    [new] = rewrite(spark, ["password=" * 30_000 + " " + "token=" * 30_000 + " 192.0.2.17"])
+    assert new.pseudonyms[-1].kind == "ipv4"
+
+
 def test_neighbours_are_all_found(spark):
     text = "4111111111111111 5500000000000004 +1 (212) 555-0100 4111111111111111\n192.0.2.17 a.b@example.com"
     [new] = rewrite(spark, [text])
