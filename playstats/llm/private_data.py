@@ -123,6 +123,12 @@ def _phone(key: str, found: Column) -> Column:
     )
 
 
+def _trunk_phone(key: str, found: Column) -> Column:
+    """The leading 0 stays, as it stands for the country code, so both ways to write a number stay linked."""
+    trunk = F.regexp_extract(found, r"^\(?0", 0)
+    return F.concat(trunk, _phone(key, F.right(found, F.length(found) - F.length(trunk))))
+
+
 def _ipv4(key: str, found: Column) -> Column:
     octets = [F.split_part(found, F.lit("."), F.lit(part)).cast("int") for part in (1, 2, 3, 4)]
     pair = _permuted(
@@ -145,6 +151,11 @@ def _date(pattern: str) -> Callable[[str, Column], Column]:
     return pseudonym
 
 
+def _day_or_month_first(key: str, found: Column) -> Column:
+    """The month comes first only where the day can't."""
+    return F.coalesce(*[_date(pattern)(key, found) for pattern in ("dd/MM/yyyy", "MM/dd/yyyy")])
+
+
 def _email(key: str, found: Column) -> Column:
     """An address that cannot exist, the same for any use of capitals."""
     digest = F.sha2(F.concat_ws("/", F.lit(key), F.lit("email"), F.lower(found)), 256)
@@ -169,6 +180,7 @@ class Kind:
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _IS = r"[\"']?\s{0,3}[=:]\s{0,3}[\"']?"
+_NO_GROUP = r"(?<!(?<!\d)\d{1,3}[ .,-])"  # not the later groups of a large number, as in 1 912 345 678
 
 # A candidate never starts inside a word or number. Where two kinds fit, the earlier one is taken.
 KINDS = (
@@ -193,7 +205,7 @@ KINDS = (
     Kind("ipv4", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)", _ipv4),
     Kind("date", r"\d{4}-\d\d-\d\d(?![\d-])", _date("yyyy-MM-dd")),
     Kind("date", r"\d\d\.\d\d\.\d{4}(?![\d.]\d|\d)", _date("dd.MM.yyyy")),
-    Kind("date", r"\d\d/\d\d/\d{4}(?![\d/])", _date("dd/MM/yyyy")),
+    Kind("date", r"\d\d/\d\d/\d{4}(?![\d/])", _day_or_month_first),
     Kind(
         "social security",
         r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])",
@@ -206,6 +218,19 @@ KINDS = (
         r"(?:\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4} \d{6} \d{5})(?![\p{L}\p{N}])",
         _card,
     ),
+    # National layouts: North American, then Spanish, then those with a leading 0 (British, French, German).
+    Kind("phone", r"[2-9]\d\d [2-9]\d\d \d{4}(?! ?\d)", _phone),
+    Kind(
+        "phone",
+        rf"{_NO_GROUP}(?:[6-9]\d\d[ -]\d{{3}}[ -](?!000)\d{{3}}|[6-9]\d\d(?:[ -]\d\d){{3}}|[89]\d[ -]\d{{3}}(?:[ -]\d\d){{2}})(?![ -]?\d)",
+        _phone,
+    ),
+    Kind(
+        "phone",
+        rf"{_NO_GROUP}(?=\(?(?:\d[ ./()-]{{0,3}}){{9,12}}+(?!\d))(?:0[1-9]\d{{0,4}}(?: ?/ ?|[ .-])|\(0[1-9]\d{{0,4}}\) ?)"
+        r"\d{2,9}+(?:[ .-]\d{2,9}+){0,4}+",
+        _trunk_phone,
+    ),
 )
 
 _CANDIDATE = r"(?<![\p{L}\p{N}])(?:" + "|".join(kind.pattern for kind in KINDS) + ")"

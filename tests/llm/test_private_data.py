@@ -12,16 +12,17 @@ KEY = "made up for the test"
 CHANGED = {
     "card": ["4111111111111111", "4111 1111 1111 1111", "5500-0000-0000-0004", "3400 000000 00009"],
     "email": ["jo.doe+x@mail.example.com", "réné.34@mail7.example.com"],
-    "phone": ["+1 (017) 555-7713", "(212) 555-0100", "212-555-0100", "+49 30 1234567", "+4915112345678"],
+    "phone": ["+1 (017) 555-7713", "(212) 555-0100", "212-555-0100", "+49 30 1234567", "+4915112345678", "212 555 0100",
+              "030 1234567", "(030) 1234567", "0151/23456789", "020 7946 0958", "01 42 68 53 00", "01.42.68.53.00", "912 345 678", "91 234 56 78"],
     "ipv4": ["192.0.2.17", "8.8.4.4"],
-    "date": ["1985-03-14", "14.03.1985", "14/03/1985"],
+    "date": ["1985-03-14", "14.03.1985", "14/03/1985", "12/31/1985"],
     "social security": ["123-45-6789", "899-99-9999"],
     "credential": ["token = b44e15e09fd311c3cf3163b66d5a9875b883d8ce", 'secret="made.up-8831/value', "API_KEY: 9233A8ECF7C5B09FE594",
                    "password: Summer2024", "passwd=Tr0ub4dor&3", 'password": "open.sesame'],
 }
 UNCHANGED = [
     "4111111111111112", "1985-02-30", "1785-03-14", "256.1.1.1", "1.2.3.4.5", "666-45-6789", "CC BY-NC 4.0",
-    "x4111111111111111", "41111111111111111111111", "me@home", "token of 12 words", "password: required", "in 2020, 1,000,000 of 3.14",
+    "x4111111111111111", "41111111111111111111111", "me@home", "token of 12 words", "password: required", "13/31/1985", "1 912 345 678", "678 900 000", "01-12-20", "1 045 300 200", "in 2020, 1,000,000 of 3.14",
 ]
 
 
@@ -79,15 +80,19 @@ def test_neighbours_are_all_found(spark):
 
 
 def test_equal_values_in_other_layouts_stay_linked(spark):
-    card, spaced, phone, national, iso, german = (
+    card, spaced, phone, national, iso, german, american, berlin, abroad = (
         new.pseudonyms[0].value
         for new in rewrite(spark, [
             "4111111111111111", "4111 1111 1111 1111", "+1 (212) 555-0100", "212-555-0100", "1985-03-14", "14.03.1985",
+            "03/14/1985", "030 1234567", "+49 30 1234567",
         ])
     )
     assert card == spaced.replace(" ", "")
     assert re.sub(r"\D", "", phone)[1:] == national.replace("-", "")
     assert iso == "-".join(german.split(".")[::-1])
+    month, day, year = american.split("/")
+    assert iso == f"{year}-{month}-{day}"
+    assert berlin[0] == "0" and berlin[1:] == abroad.removeprefix("+49 ")
 
 
 def test_dates_are_permuted_one_to_one(spark):
