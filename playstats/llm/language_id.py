@@ -4,8 +4,8 @@ A sparse multinomial logistic regression on TF-IDF weighted character n-grams
 (one to three characters, hashed). It is trained with the follow-the-
 regularised-leader rule, whose elastic-net penalties keep most weights at zero,
 and its probabilities are then calibrated with one temperature on texts that
-training did not see. Only a bounded sample of the labelled rows is used to fit
-the model, inverse document frequencies included; every text is then scored.
+training did not see. The inverse document frequencies come from all labelled
+rows; only the fit uses a bounded sample of them. Every text is then scored.
 
 Defined results: ``und`` with score 0 for a null text or one without a letter,
 or where there was no labelled row to learn from; repeated rows are scored
@@ -64,12 +64,10 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=-1, keepdims=True)
 
 
-def fit(rows: list[tuple[str, np.ndarray]], rate: float = 1.0, l1: float = 0.02, l2: float = 0.02) -> Model:
+def fit(rows: list[tuple[str, np.ndarray]], idf: np.ndarray, rate: float = 1.0, l1: float = 0.02, l2: float = 0.02) -> Model:
     """Fit a model on ``(language, n-gram counts)`` rows; every fifth row only calibrates the temperature."""
     languages = sorted({language for language, _ in rows})
     labels = np.array([languages.index(language) for language, _ in rows])
-    seen = np.array([counts > 0 for _, counts in rows]).sum(axis=0)
-    idf = np.log((1 + len(rows)) / (1 + seen)) + 1
     shape = (1 << _BITS, len(languages))
     z, squares = np.zeros(shape), np.zeros(shape)
     texts = [(slots, _weighted(counts, idf)[slots]) for _, counts in rows for slots in [np.flatnonzero(counts)]]
@@ -109,6 +107,25 @@ def _ngram_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         })
 
 
+def _texts_with_slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many of a task's texts fall in each slot; the slot after the last one counts all texts."""
+    seen = np.zeros((1 << _BITS) + 1, np.int64)
+    for batch in batches:
+        for text in batch.column("text").to_pylist():
+            seen[:-1] += ngram_counts(text) > 0
+            seen[-1] += 1
+    slots = np.flatnonzero(seen)
+    yield pa.RecordBatch.from_pydict({"slot": pa.array(slots, pa.int32()), "n": pa.array(seen[slots], pa.int64())})
+
+
+def inverse_frequencies(texts: DataFrame) -> np.ndarray:
+    """The inverse document frequency of every n-gram slot over all rows of ``texts``."""
+    seen = np.zeros((1 << _BITS) + 1, np.int64)
+    for slot, n in texts.select("text").mapInArrow(_texts_with_slots, "slot int, n long").groupBy("slot").agg(F.sum("n")).collect():
+        seen[slot] = n
+    return np.log((1 + seen[-1]) / (1 + seen[:-1])) + 1
+
+
 def train(docs: DataFrame, usable: Column, per_language: int = ROWS_PER_LANGUAGE) -> Model | None:
     """Fit on at most ``per_language`` rows of each ``lang`` among the ``usable`` ones, chosen by a hash of ``doc_id``."""
     labelled = usable & F.col("lang").isNotNull() & F.col("text").isNotNull()
@@ -123,7 +140,9 @@ def train(docs: DataFrame, usable: Column, per_language: int = ROWS_PER_LANGUAGE
         counts = np.zeros(1 << _BITS, np.int32)
         counts[row.slots] = row.counts
         rows.append((row.lang, counts))
-    return fit(sorted(rows, key=lambda r: (r[0], r[1].tobytes()))) if rows else None
+    if not rows:
+        return None
+    return fit(sorted(rows, key=lambda r: (r[0], r[1].tobytes())), inverse_frequencies(docs.where(labelled)))
 
 
 def _predict(batches: Iterable[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:

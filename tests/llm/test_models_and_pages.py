@@ -30,6 +30,14 @@ def test_odd_texts_have_a_language_or_none(spark, tables):
     assert language_id.identify(docs.limit(0), model).count() == 0
 
 
+def test_document_frequencies_cover_all_rows(spark):
+    texts = [f"word {k} {chr(97 + k % 26) * 3}" for k in range(60)]
+    docs = spark.createDataFrame([(k, text, "ab"[k % 2]) for k, text in enumerate(texts)], "doc_id long, text string, lang string")
+    seen = sum((language_id.ngram_counts(text) > 0).astype(int) for text in texts[:50])
+    model = language_id.train(docs, F.col("doc_id") < 50, per_language=3)
+    assert np.allclose(model.idf, np.log(51 / (1 + seen)) + 1)
+
+
 def test_quality_of_held_out_texts(tables):
     docs, labels = tables
     held_out = F.col("doc_id") % 3 == 0
