@@ -56,7 +56,7 @@ _SEPARATORS = re.compile("[\x1c-\x1f]")
 _SPACE = regex.compile(r"\p{White_Space}+")
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The printable character that stands for each byte in a byte-level vocabulary."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = iter(range(256, 512))
@@ -72,7 +72,7 @@ class Vocabulary:
         end = spec["model"]["end_of_word_suffix"]
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self.strings = {i: token for token, i in (ids | self.special).items()}
-        letters = _byte_letters()
+        letters = byte_letters()
         self._inner = np.array([ids[c] for c in letters])
         self._final = np.array([ids[c + end] for c in letters])
         merges = np.array([(ids[a], ids[b], ids[a + b]) for a, b in spec["model"]["merges"]], dtype=np.int64)

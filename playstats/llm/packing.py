@@ -20,47 +20,51 @@ packed each; an empty table gives no rows; further columns are ignored.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from playstats.llm.bpe import byte_letters
 from playstats.llm.chunks import text_chunks
 from playstats.llm.storage import stored
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 LENGTH = 1024
 END_ID = 0
-_REMEMBERED_RUNS = 300_000
-# Byte-level tokenizers never join text across a single space between two other characters.
-_BETWEEN_RUNS = re.compile(r"(?<=\S)(?= \S)")
+_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"  # how byte-level tokenizers split text
 
 
 class StreamEncoder:
-    """Encodes texts with a byte-level tokenizer, remembering the ids of recently seen runs."""
+    """Encodes texts with a byte-level tokenizer, given its file's content.
+
+    Its merges must be in the order of the ids they give, as training leaves them.
+    """
 
     def __init__(self, tokenizer: str):
-        self._tokenizer = Tokenizer.from_str(tokenizer)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of whole texts, as little-endian unsigned 32-bit integers."""
-        split = [_BETWEEN_RUNS.split(text) if text else [] for text in texts]
-        if len(self._known) > _REMEMBERED_RUNS:
-            self._known = {}
-        new = list(set().union(*split) - self._known.keys())
-        for run, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self._known[run] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self._known.__getitem__, runs)) for runs in split]
+        self._file = tokenizer
+        spec = json.loads(tokenizer)
+        special = {token["content"]: token["id"] for token in spec["added_tokens"]}
+        bytes_of = {ord(letter): byte for byte, letter in enumerate(byte_letters())}
+        ranks = {token.translate(bytes_of).encode("latin-1"): i for token, i in spec["model"]["vocab"].items() if token not in special}
+        self._fast = tiktoken.Encoding("packing", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(self, text: str | None) -> np.ndarray:
+        """Ids of a whole text."""
+        try:
+            return self._fast.encode_to_numpy(text or "", allowed_special="all")
+        except ValueError:  # a million white spaces on end are too many for its pattern
+            slow = Tokenizer.from_str(self._file)
+            slow.no_truncation()
+            return np.array(slow.encode(text, add_special_tokens=False).ids)
 
 
 def _encode(batches: Iterable[pa.RecordBatch], tokenizer: Broadcast, end_id: int) -> Iterator[pa.RecordBatch]:
@@ -68,7 +72,8 @@ def _encode(batches: Iterable[pa.RecordBatch], tokenizer: Broadcast, end_id: int
     task = TaskContext.get().partitionId()
     for batch in batches:
         for chunk in text_chunks(batch):
-            ids = [found + end for found in encoder.encode(chunk.column("text").to_pylist())]
+            texts = chunk.column("text").to_pylist()
+            ids = [encoder.encode(text).astype("<u4").tobytes() + end for text in texts]
             places = before + np.cumsum([0, *(len(found) // 4 for found in ids)])
             before = int(places[-1])
             yield pa.RecordBatch.from_arrays(

@@ -11,7 +11,7 @@ PATH = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
 # Made up for the test: odd spacing, special tokens, signs of many scripts, blanks and a long text.
 TEXTS = [
     "The quick  brown fox,\n\n the lazy dog! ", " don't I'LL we've 12345 3.14", "a <|endoftext|> b<|endoftext|>c <|endoftext|>",
-    "Café 日本語 한국어 \U0001f600\U0001f600", "a\x1c b \x1f c\xa0 d　e", None, "", " ", " \n x", "word " * 3000, "x" * 5000, "same", "same",
+    "Café 日本語 한국어 \U0001f600\U0001f600", "a\x1c b \x1f c\xa0 d　e", None, "", " ", " \n x", "word " * 3000, "x" * 5000, " " * 1_500_000, "same", "same",
 ]
 
 
@@ -42,6 +42,14 @@ def test_sequences_hold_every_document_as_the_library_encodes_it(docs, length):
     )
 
 
+def test_every_character_is_split_as_by_the_library():
+    with open(PATH, encoding="utf-8") as file:
+        encoder = packing.StreamEncoder(file.read())
+    texts = [f" a{c}a1{c}1.{c}. {c} " for c in map(chr, range(0x3000)) if not c.isalpha() or ord(c) % 7 == 0]
+    ids = [encoder.encode(text).tolist() for text in texts]
+    assert ids == [found.ids for found in Tokenizer.from_file(PATH).encode_batch(texts, add_special_tokens=False)]
+
+
 def test_empty_table(docs):
     assert packing.pack(docs.limit(0), PATH).count() == 0
 
