@@ -39,16 +39,20 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import Broadcast, SparkFiles
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from playstats.llm.storage import share_file
+from playstats.llm.chunks import text_chunks
+from playstats.llm.rows import whole_row, with_row
+from playstats.llm.storage import share_file, stored
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 LEXICON_WORDS = 100_000
 _REMEMBERED_RUNS = 300_000
 _LONG_BYTES = 64
 _SIDE_BY_SIDE = 20_000
+_COUNTED_WORDS = 300_000
 
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 # str.split() also breaks at these four, which are not white space in Unicode.
@@ -67,6 +71,8 @@ class Vocabulary:
     """Token strings, merges and special tokens of a tokenizer file, and exact merging."""
 
     def __init__(self, content: str):
+        self._file = content
+        self._library: Tokenizer | None = None
         spec = json.loads(content)
         ids = spec["model"]["vocab"]
         end = spec["model"]["end_of_word_suffix"]
@@ -139,6 +145,14 @@ class Vocabulary:
         ends = (4 * kept.sum(axis=1).cumsum()).tolist()
         return [flat[a:b] for a, b in zip([0, *ends], ends, strict=False)]
 
+    def encode_as_text(self, run: str) -> bytes:
+        """Ids as found by the tokenizers library, which knows characters that Python's tables don't have yet."""
+        if self._library is None:
+            self._library = Tokenizer.from_str(self._file)
+            self._library.no_truncation()
+            self._library.encode_special_tokens = True
+        return np.array(self._library.encode(run, add_special_tokens=False).ids, "<u4").tobytes()
+
     def _merge_long(self, piece: bytes) -> bytes:
         """Keeps the possible merges of one very long piece in a queue, which costs n log n."""
         data = np.frombuffer(piece, np.uint8)
@@ -281,6 +295,9 @@ class Encoder:
 
     def _learn(self, runs: set[str]) -> None:
         """Find the ids of new runs: their pieces come from the lexicon or are merged."""
+        unknown = {run for run in runs if not run.isascii() and any(unicodedata.category(c) == "Cn" for c in run)}
+        self._known.update((run, self._vocabulary.encode_as_text(run)) for run in unknown)
+        runs -= unknown
         pieces = {run: (run,) if run.isalpha() else _PIECES.findall(run) for run in runs}
         ids = {piece: self._lexicon.get(piece.encode("utf-8", "surrogatepass")) for piece in set().union(*pieces.values())}
         unseen = [piece for piece, found in ids.items() if found is None]
@@ -303,19 +320,35 @@ class Encoder:
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: Counter[str] = Counter()
+
+    def close() -> pa.RecordBatch:
+        words, numbers = pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())
+        counts.clear()
+        return pa.RecordBatch.from_arrays([words, numbers], ["word", "count"])
+
     for batch in batches:
-        for text in batch.column("text").to_pylist():
-            counts.update(normalized(text or "").split())
-    yield pa.RecordBatch.from_pydict({
-        "word": pa.array(counts.keys(), pa.string()), "count": pa.array(counts.values(), pa.int64())
-    })
+        for chunk in text_chunks(batch):
+            for text in chunk.column("text").to_pylist():
+                counts.update(normalized(text or "").split())
+            if len(counts) >= _COUNTED_WORDS:
+                yield close()
+    yield close()
 
 
 def frequent_words(docs: DataFrame, n: int = LEXICON_WORDS) -> list[str]:
-    """The ``n`` most frequent runs without white space of all texts; ties by code point."""
+    """The most frequent runs without white space of all texts, at most ``n``.
+
+    Words as frequent as the next one would be are all left out, so the least
+    count is known before any word is sent.
+    """
     words = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(_count_words, "word string, count long")
-    total = words.groupBy("word").agg(F.sum("count").alias("count")).where("count > 1 and length(word) <= 100")
-    return [row.word for row in total.orderBy(F.desc("count"), "word").limit(n).collect()]
+    total = stored(words.groupBy("word").agg(F.sum("count").alias("count")).where("count > 1 and length(word) <= 100"))
+    upwards = Window.orderBy(F.desc("count"))
+    enough = (
+        total.groupBy("count").agg(F.count("*").alias("words"))
+        .withColumn("reached", F.sum("words").over(upwards)).where(F.col("reached") <= n).agg(F.min("count").alias("least")).first()
+    )
+    return [row.word for row in total.where(F.col("count") >= enough.least).select("word").collect()] if enough.least else []
 
 
 def _encode_batches(
@@ -323,7 +356,7 @@ def _encode_batches(
 ) -> Iterator[pa.RecordBatch]:
     with open(SparkFiles.get(lexicon), "rb") as file:
         encoder = Encoder(Vocabulary(tokenizer.value), Lexicon(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)))
-    for batch in batches:
+    for batch in (chunk for whole in batches for chunk in text_chunks(whole)):
         encoded = encoder.encode(batch.column("text").to_pylist())
         if digests:
             decoded = [encoder.decode(ids).encode("utf-8", "surrogatepass") for ids in encoded]
@@ -339,31 +372,31 @@ def _encode_batches(
         yield pa.RecordBatch.from_arrays([batch.column("row"), *new.values()], ["row", *new])
 
 
-def _encoded(docs: DataFrame, tokenizer: str, keep: list[str], digests: bool) -> DataFrame:
+def _encoded(docs: DataFrame, tokenizer: str, row: Column, digests: bool) -> DataFrame:
     spark = docs.sparkSession
     with open(tokenizer, encoding="utf-8") as file:
         content = file.read()
     vocabulary = Vocabulary(content)
     words = sorted({piece for run in frequent_words(docs) for piece in _PIECES.findall(run)})
     lexicon = compile_lexicon(dict(zip(words, vocabulary.merge(words), strict=True)))
-    rows = docs.select(F.struct(*[docs[name] for name in keep]).alias("row"), F.col("text").cast("string").alias("text"))
+    rows = docs.select(row, F.col("text").cast("string").alias("text"))
     new = "n_tokens long, ids_sha256 string, decoded_sha256 string" if digests else "token_ids array<int>"
     task = partial(
         _encode_batches,
         tokenizer=spark.sparkContext.broadcast(content), lexicon=share_file(spark, lexicon), digests=digests,
     )
-    encoded = rows.mapInArrow(task, f"row {rows.schema['row'].dataType.simpleString()}, {new}")
+    encoded = rows.mapInArrow(task, with_row(new, rows))
     return encoded.select("row.*", *encoded.columns[1:])
 
 
 def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     """``docs`` with ``token_ids``, the ids of every whole text under the tokenizer file ``tokenizer``."""
-    return _encoded(docs, tokenizer, [name for name in docs.columns if name != "token_ids"], digests=False)
+    return _encoded(docs, tokenizer, whole_row(docs, without=("token_ids",)), digests=False)
 
 
 def encoding_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Per row: ``doc_id``, the number of ids, and hashes of the ids and of the text decoded from them."""
-    return _encoded(docs, tokenizer, ["doc_id"], digests=True)
+    return _encoded(docs, tokenizer, F.struct("doc_id").alias("row"), digests=True)
 
 
 def document_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,7 +27,9 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from playstats.llm.rows import whole_row
 from playstats.llm.storage import stored
 from playstats.session import default_parallelism
 
@@ -109,10 +111,12 @@ def _marked(docs: DataFrame, carry_rows: bool) -> DataFrame:
     keyed = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         normalized_text().alias("text"),
-        *([F.struct(*[docs[name] for name in docs.columns]).alias("row")] if carry_rows else []),
+        *([whole_row(docs)] if carry_rows else []),
     ).withColumns({"opening": F.substring("text", 1, _OPENING_CHARS), "mix": F.xxhash64("text")})
     order = ["opening", "mix", F.col("doc_id").asc_nulls_last()]
-    schema = _MARKS + (f", row {docs.schema.simpleString()}" if carry_rows else "")
+    schema = StructType.fromDDL(_MARKS)
+    if carry_rows:
+        schema = schema.add("row", docs.schema)
     runs = stored(
         keyed.repartitionByRange(default_parallelism(docs.sparkSession), *order)
         .sortWithinPartitions("opening", "mix", "text", F.col("doc_id").asc_nulls_last())

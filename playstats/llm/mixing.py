@@ -25,6 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playstats.llm.rows import whole_row
 from playstats.llm.storage import stored
 
 _SLICE_BITS = 12
@@ -122,7 +123,7 @@ def _taken(
     )
     copies = F.col("whole") + F.when(F.col("place") <= F.col("last_place"), F.lit(1)).otherwise(F.lit(0))
     rows = docs.select(
-        F.struct(*[docs[name] for name in docs.columns]).alias("row"), "source", _place(seed).alias("place")
+        whole_row(docs), "source", _place(seed).alias("place")
     )
     return rows.join(final, F.col("source").eqNullSafe(F.col("mix_source"))).select(
         "row", word_count("row.text").alias("mix_size"), "mix_source_size", "mix_target", copies.alias("mix_copies")

@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playstats.llm.rows import whole_row, with_row
 from playstats.llm.storage import stored
 
 TEMPLATE_SHARE = 0.5  # of a site's pages; what more of them repeat is the template's
@@ -196,12 +197,12 @@ def template_texts(parsed: DataFrame) -> DataFrame:
 def main_text(pages: DataFrame) -> DataFrame:
     """``pages`` with ``main_text``: one line per block of main text, in page order."""
     rows = pages.select(
-        F.struct(*[pages[name] for name in pages.columns if name not in ("html", "main_text")]).alias("row"),
+        whole_row(pages, without=("html", "main_text")),
         F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[^:/?#]+://([^/?#]*)", 1)).alias("site"),
         "html",
     )
     columns = "site string, marked boolean, keys array<bigint>, blocks array<struct<text: string, headed: int>>"
-    parsed = stored(rows.mapInArrow(_parse, f"row {rows.schema['row'].dataType.simpleString()}, {columns}"))
+    parsed = stored(rows.mapInArrow(_parse, with_row(columns, rows)))
     # A block stays if it, or one that it heads, is not the template's.
     kept = F.expr(
         "filter(blocks, (b, i) -> marked or template is null"

@@ -22,6 +22,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playstats.llm.rows import whole_row
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -168,8 +170,7 @@ def keep_good(docs: DataFrame, version: int = CURRENT_POLICY) -> DataFrame:
     needed. Unfolding a list of one row or none, instead of filtering, keeps
     Spark from copying the measuring expressions into the filter once per use.
     """
-    row = F.struct(*[docs[name] for name in docs.columns])
-    judged = ledger(docs.select(row.alias("doc_id"), "text"))
+    judged = ledger(docs.select(whole_row(docs).alias("doc_id"), "text"))
     return judged.select(F.inline(F.when(passes(version), F.array("doc_id"))))
 
 
