@@ -19,7 +19,19 @@ from playstats.functions.columns import is_night, ratio
 from playstats.operators.catalog import enrich
 from playstats.operators.catalog import enrich_logs as _enrich_logs
 from playstats.operators.materialize import materialize
-from playstats.plans import listening_times, partner, play_log, profiles, quality, recommend, segments, songs, taste
+from playstats.plans import (
+    listening_times,
+    partner,
+    play_log,
+    play_matching,
+    profiles,
+    quality,
+    recommend,
+    segments,
+    song_relations,
+    songs,
+    taste,
+)
 from playstats.session import shared_dir
 from playstats.sources.csv_files import write_csv
 from playstats.sources.exports import parse_listening_logs
@@ -432,6 +444,27 @@ def partner_play_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return play_log.play_overlap(read_keyed_plays(spark, tables_dir), read_keyed_exports(spark, tables_dir))
 
 
+def plays_matched_without_key(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+    """Log and export records of the same play, found without its key; how often that is right is written as CSV."""
+    plays, exports = read_keyed_plays(spark, tables_dir), read_keyed_exports(spark, tables_dir)
+    pairs = play_matching.match_plays(plays, exports)
+    write_csv(play_matching.match_quality(pairs, plays, exports), result_dir(spark, "plays_matched_without_key", output_root))
+    return pairs
+
+
+# --- how songs relate ----------------------------------------------------------------
+
+
+def similar_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_tables(spark, tables_dir)
+    return song_relations.similar_songs(t.plays, t.tracks)
+
+
+def song_transition_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_tables(spark, tables_dir)
+    return song_relations.song_transition_rank(t.plays, t.tracks)
+
+
 # --- when people listen, and to what ------------------------------------------------
 
 

@@ -101,17 +101,27 @@ def at_positions(rows: DataFrame, numbered: DataFrame) -> DataFrame:
     return near.unionByName(far)
 
 
+def heard_near_start(heard_pos: DataFrame, k: int) -> DataFrame:
+    """``user_id, pos`` of the heard places that can lie before a listener's first ``k`` unheard ones.
+
+    A listener who heard n songs finds k others among the first n + k places.
+    """
+    n_heard = heard_pos.groupBy("user_id").agg(F.count("*").alias("__heard"))
+    near = heard_pos.join(n_heard, on="user_id", how="inner").where(F.col("pos") <= F.col("__heard") + k)
+    return materialize(near.select("user_id", "pos"))
+
+
 def first_unheard(users: DataFrame, heard: DataFrame, numbered: DataFrame, k: int) -> DataFrame:
     """Per listener, the first ``k`` numbered songs not in their history.
 
-    ``numbered`` has ``song_id``, ``pos`` (1..n) and any song details; the
-    result has ``user_id``, ``pos`` and the same song columns. A listener who
-    heard every numbered song gets no row.
+    ``heard`` is the history of these listeners and no others. ``numbered`` has
+    ``song_id``, ``pos`` (1..n) and any song details; the result has ``user_id``,
+    ``pos`` and the same song columns. A listener who heard every numbered song
+    gets no row.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    own = heard.join(users.select("user_id"), on="user_id", how="left_semi")
-    heard_pos = own.join(numbered.select("song_id", "pos"), on="song_id", how="inner").select("user_id", "pos")
+    heard_pos = heard_near_start(heard.join(numbered.select("song_id", "pos"), on="song_id", how="inner"), k)
     origins = heard_pos.unionByName(users.select("user_id", F.lit(0).cast("long").alias("pos")))
     candidates = origins.select("user_id", F.explode(F.sequence(F.col("pos") + 1, F.col("pos") + k)).alias("pos"))
     unheard = candidates.join(heard_pos, on=["user_id", "pos"], how="left_anti")
@@ -166,7 +176,7 @@ def recommend_songs(
     # (a sort of the whole catalog) only when there is one.
     if not rest.isEmpty():
         catalog_numbered = with_ordinal(catalog.select(*details), list(details), name="pos")
-        from_catalog = materialize(first_unheard(rest, heard, catalog_numbered, k).select("user_id", *details))
+        from_catalog = materialize(first_unheard(rest, heard.join(rest, "user_id", "left_semi"), catalog_numbered, k).select("user_id", *details))
         left = rest.join(from_catalog.select("user_id"), on="user_id", how="left_anti")
         # The first k catalog songs form a k-row table, so broadcasting it is safe.
         first_k = F.broadcast(catalog_numbered.where(F.col("pos") <= k))

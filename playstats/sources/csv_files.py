@@ -72,26 +72,23 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     )
 
 
-def read_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headered CSV folder letting Spark infer the column types.
-
-    Costs an extra pass over the files, and an id column holding only digits
-    (``02865742``) comes back as a number, losing its leading zeros; prefer
-    the declared schemas.
-    """
-    return spark.read.options(**CSV_OPTIONS).option("inferSchema", "true").csv(path)
+def _inferred_types(spark: SparkSession, path: str, multi_line: bool) -> dict[str, T.DataType]:
+    """The type that Spark infers for each column, at the cost of an extra pass over the files."""
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", multi_line).option("inferSchema", "true")
+    return {field.name: field.dataType for field in reader.csv(path).schema}
 
 
 def read_logs(spark: SparkSession, path: str, infer_schema: bool = False) -> DataFrame:
-    """A play log in headered CSV files; declared types unless ``infer_schema``.
+    """A play log in headered CSV files, split among tasks; its fields hold no line breaks.
 
     Columns are found by their header names, in any order that the files share.
     The play time may be called ``played_at`` or ``timestamp``. A log without
     ``ingested_at`` gets NULL there, and so does a malformed time or duration.
+    With ``infer_schema``, further columns are kept with the types that Spark
+    infers. Those of the log keep theirs, so that an id such as ``02865742``
+    stays text and every analysis finds its columns.
     """
-    if infer_schema:
-        return read_inferred(spark, path)
-    text = spark.read.options(**CSV_OPTIONS).option("enforceSchema", "false").option("multiLine", "true").csv(path)
+    text = spark.read.options(**CSV_OPTIONS).option("enforceSchema", "false").csv(path)
     found = {name.strip("\ufeff").lower(): F.col(f"`{name}`") for name in text.columns}
     found.setdefault("played_at", found.get("timestamp"))
 
@@ -103,9 +100,23 @@ def read_logs(spark: SparkSession, path: str, infer_schema: bool = False) -> Dat
             column = F.when(column.rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?$"), column)
         return column.try_cast(field.dataType).alias(field.name)
 
-    return text.select(*[value(field) for field in PLAYS_SCHEMA])
+    known = {*PLAYS_SCHEMA.fieldNames(), "timestamp"}
+    types = _inferred_types(spark, path, multi_line=False) if infer_schema else {}
+    further = [
+        F.col(f"`{name}`").try_cast(kind).alias(name) for name, kind in types.items() if name.strip("\ufeff").lower() not in known
+    ]
+    return text.select(*[value(field) for field in PLAYS_SCHEMA], *further)
 
 
 def read_songs(spark: SparkSession, path: str, infer_schema: bool = False) -> DataFrame:
-    """A song catalog written as headered CSV; declared types unless ``infer_schema``."""
-    return read_inferred(spark, path) if infer_schema else read_csv(spark, path, TRACKS_SCHEMA)
+    """A song catalog written as headered CSV, one file per task, since a quoted title can hold a line break.
+
+    With ``infer_schema``, columns may come in another order, and further ones are
+    kept with the types that Spark infers; those of the catalog stay text.
+    """
+    if not infer_schema:
+        return read_csv(spark, path, TRACKS_SCHEMA)
+    types = _inferred_types(spark, path, multi_line=True)
+    known = TRACKS_SCHEMA.fieldNames()
+    schema = T.StructType([T.StructField(name, T.StringType() if name in known else kind) for name, kind in types.items()])
+    return read_csv(spark, path, schema).select(*known, *[F.col(f"`{name}`") for name in types if name not in known])

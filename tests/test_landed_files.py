@@ -3,7 +3,7 @@
 import datetime as dt
 import os
 
-from playstats.plans import profiles, segments, songs
+from playstats.plans import profiles, recommend, segments, songs
 from playstats.sources import csv_files, exports
 from playstats.streaming import export_files
 from playstats.streaming import plays as live
@@ -66,3 +66,30 @@ def test_an_ingest_result_outlives_the_next_ingest(spark, sf0001, scratch):
     n = first.count()
     exports.ingest_listening_logs_job(spark, sf0001, scratch)
     assert first.count() == n > 0
+
+
+def test_six_analyses_run_on_a_log_read_with_inferred_types(spark, scratch):
+    """A log and catalog as scripts write them, made up for the test: ids of digits, other column order, a further column."""
+    logs = "timestamp,user_id,song_id,duration_sec,volume\n" + "".join(
+        f"2025-03-{27 + k % 4} 0{k % 6}:10:00,0{k % 3},00{k % 4},{60 + k},{k / 2}\n" for k in range(40)
+    )
+    catalog = "mood,song_id,title,artist,genre\n" + "".join(
+        f'{"Sad" if k < 3 else "Happy"},00{k},"title\n{k}",artist,{"Pop" if k % 2 else "Jazz"}\n' for k in range(8)
+    )
+    for name, content in (("logs", logs), ("songs", catalog)):
+        os.makedirs(f"{scratch}/{name}")
+        with open(f"{scratch}/{name}/one.csv", "w", encoding="utf-8") as file:
+            file.write(content)
+    results = {}
+    for infer in (False, True):
+        plays = csv_files.read_logs(spark, f"{scratch}/logs", infer_schema=infer)
+        tracks = csv_files.read_songs(spark, f"{scratch}/songs", infer_schema=True)
+        assert tracks.count() == 8 and plays.count() == 40
+        analyses = [
+            profiles.favorite_genres(plays, tracks), recommend.recommend_songs(plays, tracks), songs.avg_listen_time(plays, tracks),
+            songs.top_songs(plays, tracks), segments.night_owls(plays), segments.loyal_users(plays, tracks),
+        ]
+        results[infer] = [sorted(map(str, analysis.collect())) for analysis in analyses]
+        assert all(results[infer])
+    assert results[True] == results[False]
+    assert dict(plays.dtypes)["volume"] == "double" and plays.first().user_id.startswith("0")
