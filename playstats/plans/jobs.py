@@ -9,6 +9,7 @@ earlier output, and return the rows they wrote.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
 
@@ -27,6 +28,7 @@ from playstats.plans import (
     profiles,
     quality,
     recommend,
+    running_counts,
     segments,
     song_relations,
     songs,
@@ -452,6 +454,14 @@ def plays_matched_without_key(spark: SparkSession, tables_dir: str, output_root:
     return pairs
 
 
+def incremental_listener_counts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Add all days of arrival that the counts in ``folder`` lack, and return the counts; a new folder starts from nothing."""
+    t = read_tables(spark, tables_dir)
+    counts = running_counts.RunningCounts(spark, folder or result_dir(spark, f"incremental_listener_counts/{uuid.uuid4().hex}"))
+    counts.add_new_days(t.plays, t.tracks)
+    return counts.read()
+
+
 # --- how songs relate ----------------------------------------------------------------
 
 
