@@ -2,6 +2,7 @@ import hashlib
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from playstats.llm import exact_dedup, mixing, ngram_join
@@ -69,6 +70,20 @@ def test_near_duplicates_match_comparing_all_pairs(docs, words, percent):
     assert Counter(tuple(r) for r in got) == near_groups(rows, words, percent)
 
 
+@pytest.mark.parametrize("n", range(6))
+def test_short_texts_alone_in_their_batch(spark, n):
+    text = " ".join("abcdef"[:n])
+    got = ngram_join.near_duplicate_groups(documents(spark, [(1, text, "x"), (2, text, "x")]).coalesce(1), 5, 80).collect()
+    assert sorted(tuple(r) for r in got) == [(1, min(n, 1), 1), (2, min(n, 1), 1 if n else 2)]
+
+
+def test_threshold_is_exact_for_very_long_texts():
+    """Sets of 186,418 and 186,419 shingles with 176,607 in common have a similarity of exactly 0.9."""
+    a, b = np.arange(186_418, dtype=np.uint64), np.arange(9_811, 196_230, dtype=np.uint64)
+    assert ngram_join._linked([1, 2], [a, b], 90) == [(1, 2)] and ngram_join._similar(a, b, 90)
+    assert ngram_join._linked([1, 2], [a, b + np.uint64(1)], 90) == [] and not ngram_join._similar(a, b + np.uint64(1), 90)
+
+
 def test_busy_shingles_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "BUSY", 4)
     monkeypatch.setattr(ngram_join, "BLOCK", 7)
