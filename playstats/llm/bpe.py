@@ -53,6 +53,7 @@ _REMEMBERED_RUNS = 300_000
 _LONG_BYTES = 64
 _SIDE_BY_SIDE = 20_000
 _COUNTED_WORDS = 300_000
+_ENCODED_BYTES = 1 << 22
 
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 # str.split() also breaks at these four, which are not white space in Unicode.
@@ -356,7 +357,7 @@ def _encode_batches(
 ) -> Iterator[pa.RecordBatch]:
     with open(SparkFiles.get(lexicon), "rb") as file:
         encoder = Encoder(Vocabulary(tokenizer.value), Lexicon(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)))
-    for batch in (chunk for whole in batches for chunk in text_chunks(whole)):
+    for batch in (chunk for whole in batches for chunk in text_chunks(whole, _ENCODED_BYTES)):
         encoded = encoder.encode(batch.column("text").to_pylist())
         if digests:
             decoded = [encoder.decode(ids).encode("utf-8", "surrogatepass") for ids in encoded]
