@@ -3,6 +3,10 @@
 Each stage takes what the one before kept, written as Parquet and read again,
 so a stopped run has its finished stages on disk. All but the last return the
 columns of ``documents``; the last adds ``token_ids``.
+
+Documents without text, or with fewer than fifty words, fail the quality rules and
+go first. Rows that repeat an id are documents of their own. An empty table gives
+an empty result with the same columns.
 """
 
 from __future__ import annotations
