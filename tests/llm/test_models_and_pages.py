@@ -21,7 +21,7 @@ def test_languages_of_held_out_texts(tables):
 
 def test_odd_texts_have_a_language_or_none(spark, tables):
     model = language_id.train(tables[0], F.lit(True), per_language=50)
-    rows = [(1, None), (2, ""), (3, "123 !?"), (4, "the " * 50_000), (4, "the"), (None, "é")]
+    rows = [(1, None), (2, ""), (3, "123 !? ½ ² ① Ⅷ"), (4, "the " * 50_000), (4, "the"), (None, "é")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = [(r.doc_id, r.lang_pred == "und", 0 <= r.score <= 1) for r in language_id.identify(docs, model).collect()]
     assert found == [(k, k in (1, 2, 3), True) for k, _ in rows]
