@@ -21,18 +21,21 @@ from playstats.operators.catalog import enrich
 from playstats.operators.catalog import enrich_logs as _enrich_logs
 from playstats.operators.materialize import materialize
 from playstats.plans import (
+    accounts,
     listening_times,
     partner,
     play_log,
     play_matching,
     profiles,
     quality,
+    reach,
     recommend,
     running_counts,
     segments,
     song_relations,
     songs,
     taste,
+    trends,
 )
 from playstats.session import shared_dir
 from playstats.sources.csv_files import write_csv
@@ -500,3 +503,37 @@ def taste_recommendations(spark: SparkSession, tables_dir: str, output_root: str
     recommended, report = taste.taste_recommendations(t.plays, t.tracks)
     write_csv(report, result_dir(spark, "taste_recommendations", output_root))
     return recommended
+
+
+# --- reach, trends and accounts -----------------------------------------------------
+
+
+def plays_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_tables(spark, tables_dir)
+    return reach.plays_rollup(t.plays, t.tracks)
+
+
+def listener_sketches(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+    """Store a summary of listeners per date and genre; return the listeners by period estimated from what is stored."""
+    t = read_tables(spark, tables_dir)
+    path = result_dir(spark, "listener_sketches", output_root)
+    sketches = reach.daily_listener_sketches(t.plays, t.tracks)
+    sketches.write.mode("overwrite").parquet(path)
+    return reach.listeners_by_period(spark.read.schema(sketches.schema).parquet(path))
+
+
+def song_breakouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.song_breakouts(read_plays(spark, tables_dir))
+
+
+def listener_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.listener_retention(read_plays(spark, tables_dir))
+
+
+def artist_payouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_tables(spark, tables_dir)
+    return accounts.artist_payouts(t.plays, t.tracks)
+
+
+def simultaneous_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return accounts.simultaneous_plays(read_plays(spark, tables_dir))

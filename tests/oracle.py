@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -29,6 +30,9 @@ def _norm(v):
         return round(v, 9)
     if isinstance(v, pd.Timestamp):
         return None if pd.isna(v) else v.to_pydatetime().replace(tzinfo=None)
+    if type(v) is dt.date:
+        # DuckDB hands dates over as midnight.
+        return dt.datetime.combine(v, dt.time())
     if v is pd.NaT:
         return None
     if hasattr(v, "item"):
