@@ -10,14 +10,16 @@ hundred times, so only suffixes at anchors are sorted:
 2. The surroundings of an anchor are the text of all windows that have it. Where
    equal surroundings occur twice, all their windows are repeated. They are
    counted by hash, so thousands of copies of a passage never meet in one task.
-3. One text of each different surroundings is brought together by anchor. The
-   text after the anchors, and the text before them read backwards, is ordered
-   by deep-shallow suffix sorting. Neighbours' common prefixes tell for every
-   window around an anchor whether an equal one exists.
-4. An anchor at the edge of a widespread passage has as many surroundings as the
-   passage has neighbours. Beyond ``CROWD`` of them, pieces of the surroundings
-   are counted by hash over all tasks instead of being sorted in one: first
-   pieces of sixteen windows, then the single windows of each different piece.
+3. One text of each different surroundings is cut into pieces of ``_PIECE``
+   windows, laid out from the anchor. Equal windows lie in pieces with the same
+   core, the text that all windows of a piece share. Most cores occur once, and
+   their pieces are done. Pieces that occur twice are repeated as a whole.
+4. Other pieces with a common core sit at the edges of repeated passages. Their
+   windows are suffixes of the texts, to be put in order: sampled splitters deal
+   them to tasks by range, each task orders its range by deep-shallow sorting,
+   and neighbours that share ``LENGTH`` bytes are repeated. Splitters fall inside
+   long runs of equal windows too, so the first and last window of every task are
+   compared with those of the others.
 5. The repeated windows are cut from each text.
 
 Matches never cross texts and are judged on the input, not on what is left.
@@ -39,8 +41,7 @@ from playstats.llm.suffix_sort import deep_shallow_sort
 from playstats.session import default_parallelism
 
 LENGTH = 200
-CROWD = 1_000
-_PIECE = 16  # windows
+_PIECE = 8  # windows
 _ANCHOR = 32
 _REACH = LENGTH - _ANCHOR  # how far before its anchor a window can start
 _CHUNK_BYTES = 1 << 20
@@ -119,7 +120,7 @@ def _anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _surroundings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The text of all windows around each anchor."""
-    names = ["anchor", "crowded", "doc_id", "text_key", "place", "first", "last", "around"]
+    names = ["doc_id", "text_key", "place", "first", "last", "around"]
     for batch in batches:
         columns = (batch.column(name).to_pylist() for name in ("doc_id", "text_key", "text", "anchors"))
         rows = []
@@ -127,14 +128,14 @@ def _surroundings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             data = text.encode("utf-8", "surrogatepass")
             for a in anchors:
                 first, last = a["first"], a["last"]
-                rows.append((a["anchor"], a["crowded"], doc_id, text_key, a["place"], first, last, data[first : last + LENGTH]))
+                rows.append((doc_id, text_key, a["place"], first, last, data[first : last + LENGTH]))
                 if len(rows) == _BLOCK:
                     yield _batch(rows, names)
                     rows = []
         yield _batch(rows, names)
 
 
-_TYPES = {"crowded": pa.bool_(), "place": pa.int32(), "first": pa.int32(), "last": pa.int32(), "begin": pa.int32(), "end": pa.int32(), "around": pa.binary()}
+_TYPES = {"place": pa.int32(), "first": pa.int32(), "last": pa.int32(), "begin": pa.int32(), "end": pa.int32(), "around": pa.binary(), "edge": pa.binary()}
 
 
 def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
@@ -142,68 +143,17 @@ def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, _TYPES.get(n, pa.int64())) for c, n in zip(columns, names, strict=True)], names)
 
 
-class _Ordered:
-    """Distinct strings in suffix order; tells which of them share their first bytes."""
-
-    def __init__(self, strings: list[bytes]):
-        distinct = list(dict.fromkeys(strings))
-        order, shared = deep_shallow_sort(distinct)
-        places = np.empty(len(distinct), np.int64)
-        places[order] = np.arange(len(distinct))
-        number = {string: k for k, string in enumerate(distinct)}
-        self._place = places[[number[string] for string in strings]]
-        self._shared = np.array(shared)
-
-    def classes(self, n: int) -> np.ndarray:
-        """For each string, a number that it has in common with those that share its first ``n`` bytes."""
-        return np.cumsum(self._shared < n)[self._place]
-
-
-def _repeated_windows(around: list[bytes], before: np.ndarray, windows: np.ndarray) -> np.ndarray:
-    """Whether the window that starts ``k`` bytes before each anchor occurs twice, for each ``k``.
-
-    ``before`` is the length of text before the anchor, ``windows`` the number of window starts.
-    """
-    after = _Ordered([text[b:].ljust(LENGTH, b"\0") for text, b in zip(around, before.tolist(), strict=True)])
-    back = _Ordered([text[:b][::-1].ljust(_REACH, b"\0") for text, b in zip(around, before.tolist(), strict=True)])
-    repeated = np.zeros((len(around), _REACH + 1), bool)
-    for k in range(_REACH + 1):
-        having = np.flatnonzero((k <= before) & (k > before - windows))
-        if len(having) > 1:
-            key = after.classes(LENGTH - k)[having] * (len(around) + 1) + back.classes(k)[having]
-            order = np.argsort(key, kind="stable")
-            same = np.diff(key[order]) == 0
-            repeated[having[order[:-1][same]], k] = True
-            repeated[having[order[1:][same]], k] = True
-    return repeated
-
-
-def _repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Byte ranges that repeated windows cover; the input is sorted by anchor, and an anchor is never split."""
-    names = ["doc_id", "text_key", "begin", "end"]
-
-    def close(block: list[tuple]) -> pa.RecordBatch:
-        _, doc_ids, keys, place, first, last, around = zip(*block, strict=True)
-        place, first, last = (np.array(x) for x in (place, first, last))
-        repeated = _repeated_windows(around, place - first, last - first + 1)
-        # Window starts from left to right: a run of repeated ones covers up to the end of its last window.
-        edges = np.diff(np.pad(repeated[:, ::-1], ((0, 0), (1, 1))).astype(np.int8), axis=1)
-        rows, begins = np.nonzero(edges == 1)
-        ends = np.nonzero(edges == -1)[1]
-        begin, end = place[rows] - _REACH + begins, place[rows] - _REACH + ends - 1 + LENGTH
-        return _batch(
-            [(doc_ids[r], keys[r], b, e) for r, b, e in zip(rows.tolist(), begin.tolist(), end.tolist(), strict=True)], names
-        )
-
-    block: list[tuple] = []
-    for batch in batches:
-        for row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-            if len(block) >= _BLOCK and row[0] != block[-1][0]:
-                yield close(block)
-                block = []
-            block.append(row)
-    if block:
-        yield close(block)
+def _equal_neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Byte ranges of one task's windows that occur twice in it, and its first and last window as ``edge``."""
+    names = ["doc_id", "text_key", "begin", "end", "edge"]
+    rows = [row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns), strict=True)]
+    # Numbers at the end tell equal windows apart.
+    order, shared = deep_shallow_sort([row[3] + number.to_bytes(4, "big") for number, row in enumerate(rows)])
+    repeated = [place for place, n in enumerate(shared) if n >= LENGTH or place + 1 < len(shared) and shared[place + 1] >= LENGTH]
+    found = [(*rows[order[place]][:3], rows[order[place]][2] + LENGTH, None) for place in repeated]
+    edges = {rows[number][3]: number for number in (order[:1] + order[-1:])}
+    found += [(*rows[number][:3], rows[number][2] + LENGTH, window) for window, number in edges.items()]
+    yield _batch(found, names)
 
 
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,41 +179,49 @@ def _ranges(rows: DataFrame, begin: Column, end: Column) -> DataFrame:
     return rows.select("doc_id", "text_key", begin.cast("int").alias("begin"), end.cast("int").alias("end"))
 
 
-def _count_pieces(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Byte ranges of the pieces that occur twice, and one of each different piece."""
-    keys = ["piece_key", "piece_check"]
-    keyed = pieces.withColumns({"piece_key": F.xxhash64("piece"), "piece_check": F.hash("piece")})
-    different = keyed.groupBy(*keys).agg(
-        F.count("*").alias("n"), F.min(F.struct("doc_id", "text_key", "start", "piece")).alias("one")
-    )
-    twice = keyed.withColumn("end", F.col("start") + F.octet_length("piece")).drop("piece").join(
-        different.where("n > 1").select(*keys), keys, "left_semi"
-    )
-    return _ranges(twice, F.col("start"), F.col("end")), different.select("one.*")
-
-
-def _repeats_in_crowds(compared: DataFrame) -> DataFrame:
-    """Byte ranges that repeated windows cover, for anchors with too many surroundings to sort."""
-    # Pieces are laid out from the anchor, so that equal text is cut at equal places.
+def _repeats_between(compared: DataFrame) -> DataFrame:
+    """Byte ranges that windows cover which occur in different surroundings, given one text of each."""
+    spark, piece = compared.sparkSession, ["core_key", "piece_key", "piece_check"]
     block = F.explode(F.expr(f"sequence((place - last) div {_PIECE}, (place - first) div {_PIECE})"))
+    text = F.expr(f"substring(around, start - first + 1, stop - start + {LENGTH})")
+    core = F.expr(f"substring(around, core_at - first + 1, {LENGTH - _PIECE + 1})")
     pieces = (
         compared.withColumn("block", block)
-        .withColumn("start", F.greatest("first", F.expr(f"int(place - {_PIECE} * block - {_PIECE - 1})")))
-        .withColumn("stop", F.least("last", F.expr(f"int(place - {_PIECE} * block)")))
-        .select("doc_id", "text_key", "start", F.expr(f"substring(around, start - first + 1, stop - start + {LENGTH})").alias("piece"))
+        .withColumn("core_at", F.expr(f"int(place - {_PIECE} * block)"))
+        .withColumn("start", F.greatest("first", F.col("core_at") - (_PIECE - 1)))
+        .withColumn("stop", F.least("last", "core_at"))
+        .select(
+            "doc_id", "text_key", "place", "start", "stop",
+            F.xxhash64(core, "block").alias("core_key"), F.xxhash64(text).alias("piece_key"), F.hash(text).alias("piece_check"),
+        )
+    )
+    cores = pieces.groupBy("core_key").agg(F.count("*").alias("n"), (F.min("piece_key") != F.max("piece_key")).alias("mixed"))
+    shared = stored(pieces.join(cores.where("n > 1").drop("n"), "core_key"))
+    free_shuffle_files(spark)
+    copied = shared.groupBy(*piece).agg(F.count("*").alias("n")).where("n > 1").select(*piece)
+    whole = _ranges(shared.join(copied, piece, "left_semi"), F.col("start"), F.col("stop") + LENGTH)
+
+    one = F.min(F.struct("doc_id", "text_key", "place", "start", "stop")).alias("one")
+    different = shared.where("mixed").groupBy(*piece).agg(one).select("one.*")
+    here = [compared[c].eqNullSafe(different[c]) for c in ("doc_id", "text_key", "place")]
+    windows = stored(
+        compared.join(different, here[0] & here[1] & here[2])
+        .select(compared["doc_id"], compared["text_key"], "first", "around", F.explode(F.sequence("start", "stop")).alias("at"))
+        .select("doc_id", "text_key", "at", F.expr(f"substring(around, at - first + 1, {LENGTH})").alias("window"))
     )
-    copied, different = _count_pieces(pieces)
-    windows = different.withColumn("k", F.explode(F.expr(f"sequence(0, octet_length(piece) - {LENGTH})"))).select(
-        "doc_id", "text_key", (F.col("start") + F.col("k")).alias("start"), F.expr(f"substring(piece, k + 1, {LENGTH})").alias("piece")
+    tasks = max(default_parallelism(spark), windows.count() // _BLOCK + 1)
+    ordered = stored(
+        windows.repartitionByRange(tasks, "window", "doc_id", "at")
+        .mapInArrow(_equal_neighbours, "doc_id long, text_key long, begin int, end int, edge binary")
     )
-    return copied.unionByName(_count_pieces(windows)[0])
-
+    free_shuffle_files(spark)
+    edges = ordered.where("edge is not null")
+    met = edges.join(edges.groupBy("edge").agg(F.count("*").alias("n")).where("n > 1"), "edge", "left_semi")
+    return whole.unionByName(ordered.where("edge is null").drop("edge")).unionByName(met.drop("edge"))
 
-def cut_repeated_text(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``spans`` (byte ranges that go) and ``kept`` (the bytes that stay).
 
-    Anchors with more than ``crowd`` different surroundings have their surroundings counted in pieces, not sorted.
-    """
+def cut_repeated_text(docs: DataFrame) -> DataFrame:
+    """Per row of ``docs``: ``doc_id``, ``spans`` (byte ranges that go) and ``kept`` (the bytes that stay)."""
     spark = docs.sparkSession
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")
@@ -289,23 +247,15 @@ def cut_repeated_text(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
 
     several = surroundings.groupBy("anchor").agg(F.count("*").alias("different")).where("different > 1")
     by_text = (
-        surroundings.join(several, "anchor").select("anchor", (F.col("different") > crowd).alias("crowded"), *place)
-        .groupBy("doc_id", "text_key")
-        .agg(F.collect_set(F.struct("anchor", "crowded", "place", "first", "last")).alias("anchors"))
+        surroundings.join(several, "anchor", "left_semi").groupBy("doc_id", "text_key")
+        .agg(F.collect_set(F.struct("place", "first", "last")).alias("anchors"))
     )
     compared = stored(
-        with_texts(by_text, "inner").mapInArrow(
-            _surroundings, f"anchor long, crowded boolean, doc_id long, text_key long, {span}, around binary"
-        )
+        with_texts(by_text, "inner").mapInArrow(_surroundings, f"doc_id long, text_key long, {span}, around binary")
     )
     free_shuffle_files(spark)
-    ordered = (
-        compared.where("not crowded").drop("crowded")
-        .repartition(default_parallelism(spark), "anchor").sortWithinPartitions("anchor")
-        .mapInArrow(_repeats, "doc_id long, text_key long, begin int, end int")
-    )
     covered = stored(
-        whole.unionByName(ordered).unionByName(_repeats_in_crowds(compared.where("crowded")))
+        whole.unionByName(_repeats_between(compared))
         .groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("begin", "end")).alias("ranges"))
     )
     free_shuffle_files(spark)

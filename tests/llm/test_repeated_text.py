@@ -32,8 +32,10 @@ def cut_by_comparing_all_windows(texts):
     return kept
 
 
-@pytest.mark.parametrize("crowd", [3, repeated_text.CROWD])
-def test_cut_matches_comparing_all_windows(spark, crowd):
+@pytest.mark.parametrize("block", [20, repeated_text._BLOCK])
+def test_cut_matches_comparing_all_windows(spark, monkeypatch, block):
+    """Also with so few windows a task that runs of equal ones are split."""
+    monkeypatch.setattr(repeated_text, "_BLOCK", block)
     rng = random.Random(5)
 
     def noise(n):
@@ -47,7 +49,7 @@ def test_cut_matches_comparing_all_windows(spark, crowd):
     rows = [(k, text, "clash") for k, text in enumerate(texts)] + [(0, texts[0], "again"), (None, noise(300), None)]
     rows += [(1000 + k, noise(20) + shared + noise(20), "many") for k in range(150)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, anchor string")
-    got = Counter((r.doc_id, bytes(r.kept)) for r in repeated_text.cut_repeated_text(docs, crowd).collect())
+    got = Counter((r.doc_id, bytes(r.kept)) for r in repeated_text.cut_repeated_text(docs).collect())
     assert got == Counter(zip([k for k, _, _ in rows], cut_by_comparing_all_windows([t for _, t, _ in rows]), strict=True))
 
 
