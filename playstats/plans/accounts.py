@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playstats.functions.columns import event_time
+from playstats.functions.columns import event_time, week_start
 from playstats.operators.catalog import distinct_catalog
 from playstats.plans.play_log import classify_plays, merge_deliveries
 
@@ -43,29 +43,32 @@ def simultaneous_plays(plays: DataFrame) -> DataFrame:
 
     A play ends just before ``duration_sec`` seconds have passed, so one that
     starts then does not overlap it. Starts and ends are put in order per listener
-    and day, so a very busy account is spread over many tasks. What runs on at
-    midnight, and when the next change comes, is known from one row per listener
-    and day.
+    and week, so a very busy account is spread over many tasks. What runs on when
+    a week begins, and when the next change comes, is known from one row per
+    listener and week. Weeks keep these rows few: most listeners play only a few
+    songs a day.
     """
     running = merge_deliveries(classify_plays(plays)).where(F.col("duration_sec") > 0)
     end = F.col("played_at") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.col("duration_sec"))
     edges = F.explode(F.array(
         F.struct(F.col("played_at").alias("at"), F.lit(1).alias("change")), F.struct(end.alias("at"), F.lit(-1).alias("change"))
     ))
+    week = F.to_date(week_start(F.col("edge.at"))).alias("week")
     changes = (
-        running.select("user_id", edges.alias("edge")).groupBy("user_id", F.col("edge.at").alias("at"))
-        .agg(F.sum("edge.change").alias("change")).withColumn("day", F.to_date("at"))
+        running.select("user_id", edges.alias("edge")).select("user_id", week, "edge.*")
+        .where(F.col("week").isNotNull())  # as the join below asks; said here, both of its sides share one shuffle
+        .repartition("user_id", "week").groupBy("user_id", "week", "at").agg(F.sum("change").alias("change"))
     )
-    days = Window.partitionBy("user_id").orderBy("day")
-    by_day = changes.groupBy("user_id", "day").agg(F.sum("change").alias("change"), F.min("at").alias("first_at")).select(
-        "user_id", "day",
-        F.coalesce(F.sum("change").over(days.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("at_midnight"),
-        F.lead("first_at").over(days).alias("next_day_at"),
+    weeks = Window.partitionBy("user_id").orderBy("week")
+    by_week = changes.groupBy("user_id", "week").agg(F.sum("change").alias("change"), F.min("at").alias("first_at")).select(
+        "user_id", "week",
+        F.coalesce(F.sum("change").over(weeks.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
+        F.lead("first_at").over(weeks).alias("next_week_at"),
     )
-    within_day = Window.partitionBy("user_id", "day").orderBy("at")
-    until = F.coalesce(F.lead("at").over(within_day), "next_day_at")
-    levels = changes.join(by_day, ["user_id", "day"]).select(
-        "user_id", "at", (F.col("at_midnight") + F.sum("change").over(within_day)).alias("at_once"),
+    within_week = Window.partitionBy("user_id", "week").orderBy("at")
+    until = F.coalesce(F.lead("at").over(within_week), "next_week_at")
+    levels = changes.join(by_week, ["user_id", "week"]).select(
+        "user_id", "at", (F.col("before") + F.sum("change").over(within_week)).alias("at_once"),
         (F.unix_micros(event_time(until)) - F.unix_micros(event_time(F.col("at")))).alias("micros"),
     )
     per_level = levels.groupBy("user_id", "at_once").agg(F.min("at").alias("at"), F.sum("micros").alias("micros"))

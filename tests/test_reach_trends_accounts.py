@@ -1,6 +1,7 @@
 """Hand-worked rows for the rollup, sketches, breakouts, retention, payouts and simultaneous plays. All input is made up."""
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -101,3 +102,11 @@ def test_simultaneous_plays_touch_overlap_and_cross_midnight(spark):
     assert found(accounts.simultaneous_plays(log(spark, rows))) == {
         ("touch", 1, DAY, 0.0), ("night", 3, DAY + dt.timedelta(days=2, seconds=5), 25.0), ("same", 2, DAY + dt.timedelta(seconds=7), 5.0),
     }
+
+
+def test_simultaneous_plays_cross_the_week_and_move_their_starts_and_ends_once(spark):
+    late = 86_400 - 10
+    running = accounts.simultaneous_plays(log(spark, [("w", "a", 6, late, 100), ("w", "b", 7, 5, 10), ("w", "c", 20, 0, 10)]))
+    assert found(running) == {("w", 2, DAY + dt.timedelta(days=7, seconds=5), 10.0)}
+    plan = running._jdf.queryExecution().sparkPlan().toString() + running._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(user_id#\d+L?, at#", plan)
