@@ -19,10 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from playstats.session import default_parallelism
 from playstats.sources.exports import LOG_ROW_COLUMNS, accepted, classify_listening_logs, rejected
 from playstats.streaming.plays import ANY_AGE
 
 ANY_FILE = ""  # the stream has chosen its files by name already
+FILES_PER_TASK = 4
 _BATCH = "batch_id"
 
 
@@ -30,11 +32,13 @@ def read_export_files(
     spark: SparkSession,
     landing_dir: str,
     file_glob: str = "listening_logs_*.csv",
-    files_per_batch: int = 8,
+    files_per_batch: int | None = None,
     max_file_age: str = ANY_AGE,
 ) -> DataFrame:
     """A stream of (file_name, content): one row per landed file, ``file_name`` relative to the landing folder.
 
+    A micro-batch takes at most ``files_per_batch`` files. By default these are a few for each
+    task that can run at once, so that a backlog keeps the whole cluster busy and needs few batches.
     ``max_file_age`` is that of ``read_play_stream``: by default no file is too old.
     A file whose name cannot be told from its path fails the query instead of being lost.
     """
@@ -45,7 +49,7 @@ def read_export_files(
         .option("wholetext", "true")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFilesPerTrigger", files_per_batch or FILES_PER_TASK * default_parallelism(spark))
         .option("maxFileAge", max_file_age)
         .load(landing_dir)
     )
@@ -89,7 +93,7 @@ def start_log_file_ingest(
     rejected_dir: str,
     checkpoint_dir: str,
     available_now: bool = False,
-    files_per_batch: int = 8,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Start ingesting listening-log files from ``landing_dir``."""
     stream = read_export_files(spark, landing_dir, files_per_batch=files_per_batch)

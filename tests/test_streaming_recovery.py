@@ -14,7 +14,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from playstats.plans import segments
+from playstats.session import default_parallelism
 from playstats.sources.tables import PLAYS_SCHEMA
+from playstats.streaming import export_files
 from playstats.streaming import plays as live
 from tests.oracle import assert_same
 
@@ -101,7 +103,6 @@ def test_plays_ingest_is_exactly_once_across_restarts(spark, scratch):
 def test_export_file_ingest_recovers_from_a_failed_batch(spark, scratch):
     from playstats.sources.exports import parse_listening_logs
     from playstats.sources.tables import CSV_EXPORTS_SCHEMA
-    from playstats.streaming import export_files
 
     # Made-up export files: reordered header, a BOM, a bad line and a repeated line.
     files = {
@@ -190,3 +191,17 @@ def test_weekly_counts_survive_a_play_stamped_in_the_future(spark, scratch):
     b = sorted((r["week_start"], r["song_id"], r["count"], r["position"]) for r in expected.collect())
     assert a == b
     assert ("c", 2) in {(r[1], r[2]) for r in a}
+
+
+def test_a_backlog_of_files_is_taken_in_few_batches(spark, scratch):
+    """Thirty made-up files of one play each land before the job starts."""
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    for k in range(30):
+        with open(os.path.join(landing, f"listening_logs_{k}.csv"), "w", encoding="utf-8") as out:
+            out.write(f"user_id,song_id,timestamp,duration_sec\nu{k},s1,2025-03-04 01:02:03,60\n")
+    rows_dir, rejected_dir, ckpt = (os.path.join(scratch, p) for p in ("rows", "rejected", "ckpt"))
+    export_files.start_log_file_ingest(spark, landing, rows_dir, rejected_dir, ckpt, available_now=True).awaitTermination()
+    assert export_files.ingested_rows(spark, rows_dir).count() == 30
+    tasks = default_parallelism(spark)
+    assert len([name for name in os.listdir(rows_dir) if name.startswith("batch_id=")]) <= -(-30 // (2 * tasks))
