@@ -6,6 +6,7 @@ import re
 import pytest
 
 from playstats.plans import accounts, jobs, reach, trends
+from playstats.session import tasks_for
 from playstats.sources.tables import PLAYS_SCHEMA, TRACKS_SCHEMA
 from tests.oracle import duckdb_frame
 
@@ -110,3 +111,13 @@ def test_simultaneous_plays_cross_the_week_and_move_their_starts_and_ends_once(s
     assert found(running) == {("w", 2, DAY + dt.timedelta(days=7, seconds=5), 10.0)}
     plan = running._jdf.queryExecution().sparkPlan().toString() + running._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"hashpartitioning\(user_id#\d+L?, at#", plan)
+
+
+def test_tasks_grow_with_the_rows(spark):
+    assert tasks_for(spark.range(1000), 10) == 100
+
+
+def test_rollup_is_dealt_by_number_of_plays(spark, monkeypatch):
+    monkeypatch.setattr(reach, "tasks_for", lambda df: 37)
+    rollup = reach.plays_rollup(log(spark, [("u", "a", 0, 0, 1)]), catalog(spark, ("a", "x", "Pop", "Sad")))
+    assert ", 37), REPARTITION_BY_NUM" in rollup._jdf.queryExecution().toString()
