@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from playstats.functions.columns import week_start
 from playstats.operators.materialize import materialize
 from playstats.plans.play_log import classify_plays, merge_deliveries
+from playstats.session import ROWS_A_TASK, tasks_for
 
 LEAST_WEEK_PLAYS = 10
 LEAST_GROWTH = 3
@@ -24,7 +25,8 @@ def song_breakouts(plays: DataFrame, least_plays: int = LEAST_WEEK_PLAYS, least_
     A song has to fall below that, or below ``least_plays``, before it can break
     out again. The first 13 dates of the log have no two full weeks and are not
     judged. Windows run over one row per song and date, so a hit song has no more
-    rows than the log has dates.
+    rows than the log has dates. Songs are dealt to tasks by their number of rows,
+    because each can become seven.
     """
     clean = merge_deliveries(classify_plays(plays))
     daily = materialize(clean.groupBy("song_id", F.to_date("played_at").alias("day")).agg(F.count("*").alias("n")))
@@ -32,7 +34,8 @@ def song_breakouts(plays: DataFrame, least_plays: int = LEAST_WEEK_PLAYS, least_
 
     song = Window.partitionBy("song_id")
     by_day = song.orderBy("day")
-    enough = daily.withColumn("total", F.sum("n").over(song)).where(F.col("total") >= least_plays)
+    dealt = daily.repartition(tasks_for(daily, ROWS_A_TASK // 2), "song_id")
+    enough = dealt.withColumn("total", F.sum("n").over(song)).where(F.col("total") >= least_plays)
     # A song can be up on dates without plays, as long as the last one is less than a week ago.
     last = F.least(F.date_add("day", _WEEK - 1), F.date_sub(F.lead("day").over(by_day), 1), span.select("last_day").scalar())
     dates = enough.withColumn("last", last).withColumn("date", F.explode(F.sequence("day", "last"))).select(

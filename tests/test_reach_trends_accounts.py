@@ -121,3 +121,9 @@ def test_rollup_is_dealt_by_number_of_plays(spark, monkeypatch):
     monkeypatch.setattr(reach, "tasks_for", lambda df: 37)
     rollup = reach.plays_rollup(log(spark, [("u", "a", 0, 0, 1)]), catalog(spark, ("a", "x", "Pop", "Sad")))
     assert ", 37), REPARTITION_BY_NUM" in rollup._jdf.queryExecution().toString()
+
+
+def test_breakouts_are_dealt_by_number_of_songs_and_dates(spark, monkeypatch):
+    monkeypatch.setattr(trends, "tasks_for", lambda df, rows: 37)
+    breakouts = trends.song_breakouts(log(spark, [("u", "a", 0, 0, 1)]))
+    assert ", 37), REPARTITION_BY_NUM" in breakouts._jdf.queryExecution().toString()
