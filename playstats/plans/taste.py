@@ -8,7 +8,8 @@ what everybody plays.
 Songs are numbered per group from best to worst. A listener's first ``k`` unheard
 songs lie within ``k`` places after the group's start or after a song they heard,
 so candidates come from the listener's own history and never from pairing
-listeners with all songs.
+listeners with all songs. A song heard so far down that ``k`` unheard ones come
+before it gives no candidates.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import datetime as dt
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playstats.functions.columns import is_night, ntz, ratio
@@ -114,10 +115,21 @@ def song_ranking(likes: DataFrame, listeners: DataFrame) -> DataFrame:
 
 def best_unheard(listeners: DataFrame, heard: DataFrame, ranking: DataFrame, k: int) -> DataFrame:
     """Per listener, the ``k`` best songs of their segment's ranking that they have not heard."""
-    places = ranking.select("segment", "song_id", "pos")
-    heard_pos = heard.join(listeners, "user_id").join(places, ["segment", "song_id"]).select("user_id", "segment", "pos")
-    starts = ranking.groupBy("segment").agg((F.min("pos") - 1).alias("pos"))
-    origins = heard_pos.unionByName(listeners.join(F.broadcast(starts), "segment"))
+    starts = F.broadcast(ranking.groupBy("segment").agg((F.min("pos") - 1).alias("start")))
+    songs = heard.groupBy("user_id").agg(F.count("*").alias("songs"))
+    places = ranking.join(starts, "segment").select("segment", "song_id", "pos", (F.col("pos") - F.col("start")).alias("place"))
+    # Who heard n songs finds k others among the first n + k places.
+    near = materialize(
+        heard.join(listeners.join(songs, "user_id"), "user_id").join(places, ["segment", "song_id"])
+        .where(F.col("place") <= F.col("songs") + k)
+        .select("user_id", "segment", "pos", F.floor(F.log2("place")).cast("int").alias("level"))
+    )
+    # Level n has the places from 2^n on. It matters if fewer than k places before it are unheard.
+    lower = Window.partitionBy("user_id").orderBy("level").rowsBetween(Window.unboundedPreceding, -1)
+    levels = near.groupBy("user_id", "level").agg(F.count("*").alias("n")).withColumn("before", F.coalesce(F.sum("n").over(lower), F.lit(0)))
+    reached = levels.where(F.pow(F.lit(2), "level") - 1 - F.col("before") < k).select("user_id", "level")
+    heard_pos = near.join(reached, ["user_id", "level"]).drop("level")
+    origins = heard_pos.unionByName(listeners.join(starts, "segment").withColumnRenamed("start", "pos"))
     candidates = origins.select("user_id", "segment", F.explode(F.sequence(F.col("pos") + 1, F.col("pos") + k)).alias("pos"))
     unheard = candidates.distinct().join(heard_pos, ["user_id", "segment", "pos"], "left_anti")
     first = top_n_per_group(unheard, ["user_id"], [F.col("pos")], k, position="position")

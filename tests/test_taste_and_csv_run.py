@@ -3,6 +3,7 @@
 import numpy as np
 
 from playstats.operators.materialize import materialize
+from playstats.operators.ranking import top_n_per_group
 from playstats.plans import jobs, taste
 from playstats.sources.exports import parse_listening_logs
 from playstats.sources.tables import read_csv_exports, read_tables
@@ -47,6 +48,21 @@ def test_best_unheard_songs_match_brute_force(spark):
     assert got == sorted(want)
 
 
+def test_songs_heard_far_down_give_no_candidates(spark, monkeypatch):
+    seen = []
+
+    def counted(unheard, *args, **options):
+        seen.append(unheard.count())
+        return top_n_per_group(unheard, *args, **options)
+
+    monkeypatch.setattr(taste, "top_n_per_group", counted)
+    ranking = spark.createDataFrame([(0, f"s{i}", 1 / i, i) for i in range(1, 601)], "segment int, song_id string, score double, pos long")
+    heard = spark.createDataFrame([("u", f"s{i}") for i in range(2, 601, 2)], "user_id string, song_id string")
+    result = taste.best_unheard(spark.createDataFrame([("u", 0)], "user_id string, segment int"), heard, ranking, 5)
+    assert [r.song_id for r in result.orderBy("position").collect()] == ["s1", "s3", "s5", "s7", "s9"]
+    assert seen[0] <= 20
+
+
 def test_recommendations_are_played_about_as_often_as_the_most_played_songs(spark, sf001):
     t = read_tables(spark, sf001)
     recommended, report = taste.taste_recommendations(t.plays, t.tracks)
