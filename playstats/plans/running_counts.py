@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from playstats.functions.columns import is_night, ntz
 from playstats.operators.catalog import enrich
+from playstats.operators.materialize import stored_meanwhile
 
 KEYS = ("user_id", "genre")
 COUNTS = ("plays", "night_plays", "sad_plays")
@@ -26,8 +27,9 @@ _COPIES = ("a", "b")
 
 
 def count_listening(plays: DataFrame, tracks: DataFrame, mood: str = "Sad") -> DataFrame:
-    """Per listener and genre, NULL being one value in each: all plays, night plays and plays of ``mood``."""
-    return enrich(plays.select("user_id", "song_id", "played_at"), tracks, ("genre", "mood")).groupBy(*KEYS).agg(
+    """Per day of arrival, listener and genre, NULL being one value in each: all plays, night plays and plays of ``mood``."""
+    arrived = plays.select("user_id", "song_id", "played_at", F.to_date("ingested_at").alias("arrived"))
+    return enrich(arrived, tracks, ("genre", "mood")).groupBy("arrived", *KEYS).agg(
         F.count("*").alias("plays"),
         F.count_if(is_night(F.col("played_at"))).alias("night_plays"),
         F.count_if(F.col("mood") == mood).alias("sad_plays"),
@@ -67,22 +69,37 @@ class RunningCounts:
         """``user_id, genre, plays, night_plays, sad_plays`` over all days added so far."""
         return self._newest()[1].where("day is null").select(*KEYS, *COUNTS)
 
-    def add(self, log: DataFrame, tracks: DataFrame, day: dt.date) -> bool:
-        """Add the plays of ``log`` that arrived on ``day``; False if they are in the counts already."""
+    def _add_counts(self, counted: DataFrame, day: dt.date) -> bool:
+        """Add a day's counts; False if that day is in the stored ones already."""
         copy, rows, days = self._newest()
         if day in days:
             return False
-        arrived = log.where((F.col("ingested_at") >= ntz(day)) & (F.col("ingested_at") < ntz(day + dt.timedelta(days=1))))
-        counts = rows.where("day is null").select(*KEYS, *COUNTS).unionByName(count_listening(arrived, tracks))
-        total = counts.groupBy(*KEYS).agg(*[F.sum(name).alias(name) for name in COUNTS]).withColumn("day", F.lit(None).cast("date"))
+        counts = rows.where("day is null").select(*KEYS, *COUNTS).unionByName(counted.select(*KEYS, *COUNTS))
+        # A listener's rows stay side by side, which takes fewer bytes when they are moved and stored.
+        total = counts.repartition("user_id").groupBy(*KEYS).agg(*[F.sum(name).alias(name) for name in COUNTS])
+        total = total.sortWithinPartitions(*KEYS).withColumn("day", F.lit(None).cast("date"))
         listed = self._spark.createDataFrame([(None, None, None, None, None, d) for d in sorted(days | {day})], _SCHEMA)
         total.unionByName(listed.coalesce(1)).write.mode("overwrite").parquet(f"{self._folder}/{copy}")
         return True
 
+    def add(self, log: DataFrame, tracks: DataFrame, day: dt.date) -> bool:
+        """Add the plays of ``log`` that arrived on ``day``; False if they are in the counts already."""
+        arrived = log.where((F.col("ingested_at") >= ntz(day)) & (F.col("ingested_at") < ntz(day + dt.timedelta(days=1))))
+        return self._add_counts(count_listening(arrived, tracks), day)
+
     def add_new_days(self, log: DataFrame, tracks: DataFrame) -> list[dt.date]:
-        """Add every day of arrival in ``log`` that is not counted yet, one after another."""
-        arrivals = log.select(F.to_date("ingested_at").alias("day")).where("day is not null").distinct().collect()
-        return [day for day in sorted(row.day for row in arrivals) if self.add(log, tracks, day)]
+        """Add every day of arrival in ``log`` that is not counted yet, one after another.
+
+        Their plays meet the catalog together, so that it does not move again for each day.
+        """
+        at = F.col("ingested_at")
+        arrivals = log.select(F.to_date(at).alias("day")).where("day is not null").distinct().collect()
+        days = sorted({row.day for row in arrivals} - self.days())
+        if not days:
+            return []
+        new = log.where((at >= ntz(days[0])) & (at < ntz(days[-1] + dt.timedelta(days=1))) & F.to_date(at).isin(days))
+        with stored_meanwhile(count_listening(new, tracks).sortWithinPartitions("arrived", *KEYS)) as counted:
+            return [day for day in days if self._add_counts(counted.where(F.col("arrived") == day), day)]
 
 
 INCREMENTAL_LISTENER_COUNTS_SQL = """

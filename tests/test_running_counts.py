@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from playstats.plans import running_counts
 from playstats.plans.running_counts import RunningCounts
 from playstats.sources.tables import PLAYS_SCHEMA, TRACKS_SCHEMA
 
@@ -52,3 +53,17 @@ def test_counts_stay_readable_while_a_day_is_added_and_after_a_stop(spark, table
     counts.add(*tables, DAYS[2])
     assert Counter(tuple(r) for r in counts.read().collect()) == EXPECTED[DAYS[2]]
     assert len(os.listdir(scratch)) == 2
+
+
+def test_new_days_meet_the_catalog_once_and_are_added_one_by_one(spark, tables, scratch, monkeypatch):
+    joined = []
+
+    def enrich(*args, enrich=running_counts.enrich):
+        joined.append(args)
+        return enrich(*args)
+
+    monkeypatch.setattr(running_counts, "enrich", enrich)
+    counts = RunningCounts(spark, scratch)
+    assert counts.add_new_days(*tables) == DAYS and len(joined) == 1
+    assert Counter(tuple(r) for r in counts.read().collect()) == EXPECTED[DAYS[2]]
+    assert len(os.listdir(scratch)) == 2
